@@ -38,19 +38,21 @@ def corpus_files(listing: DataFrame, kgs_root: str | None = P.KGS_ROOT,
     KGS keeps paths with '-19-'; GoGoD drops paths with 'Non'; both need the
     '.sgf' suffix.  ``corpus`` is the root a file came from, ``dataset_name``
     follows the path ('KGS' anywhere in it).  A missing root is skipped.
+    The roots are disjoint folders, so one filtering pass unites the corpora
+    (and works the same on a stream).
     """
     path = F.col("path")
-    parts = []
+    which = None
     if kgs_root:
-        parts.append(listing.where(path.startswith(kgs_root) & P.kgs_rule(path)).withColumn("corpus", F.lit("KGS")))
+        which = F.when(path.startswith(kgs_root) & P.kgs_rule(path), F.lit("KGS"))
     if gogod_root:
-        parts.append(
-            listing.where(path.startswith(gogod_root) & P.gogod_rule(path)).withColumn("corpus", F.lit("GoGoD"))
-        )
-    if not parts:
+        rule = path.startswith(gogod_root) & P.gogod_rule(path)
+        which = F.when(rule, F.lit("GoGoD")) if which is None else which.when(rule, F.lit("GoGoD"))
+    if which is None:
         raise ValueError("at least one corpus root is needed")
-    united = parts[0]
-    for p in parts[1:]:
-        united = united.unionByName(p)
     extra = [c for c in keep if c != "path"]
-    return united.select("path", "corpus", P.dataset_label(path).alias("dataset_name"), *extra)
+    return (
+        listing.withColumn("corpus", which)
+        .where(F.col("corpus").isNotNull())
+        .select("path", "corpus", P.dataset_label(path).alias("dataset_name"), *extra)
+    )

@@ -1,0 +1,149 @@
+"""Stage one of the hourly pipeline: closing hours with keyed event-time state.
+
+Hours close when the watermark reaches their end; the watermark of a
+micro-batch is the largest event time of earlier batches minus the delay.
+A row that arrives for an hour that has already closed, by the watermark of
+the batch it arrives in, is dropped and counted.  (Spark's built-in
+aggregation filters late rows with the previous batch's watermark, one batch
+behind, so the hours are kept as explicit keyed state instead.)
+
+State per (dataset, hour) is six running numbers; the rows of a key reach
+Python in Arrow chunks and are folded chunk by chunk, so even a hot hour
+holds only one chunk in memory.  Each key gets an event-time timeout at the
+hour's end: when the watermark passes it, the hour's partial is emitted
+once and its state removed.  Late rows give a separate ``late`` row with
+their count.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+HOUR_MS = 3_600_000
+
+STATE = T.StructType([T.StructField(c, T.LongType()) for c in
+                      ("n", "length_sum", "length_min", "length_max", "black", "white")])
+
+EMITTED = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("dataset_name", T.StringType()),
+    T.StructField("hour_ms", T.LongType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("length_sum", T.LongType()),
+    T.StructField("length_min", T.LongType()),
+    T.StructField("length_max", T.LongType()),
+    T.StructField("black", T.LongType()),
+    T.StructField("white", T.LongType()),
+    T.StructField("dropped", T.LongType()),
+])
+
+
+def _row(kind, dataset, hour_ms, totals=None, dropped=0):
+    n, s, lo, hi, b, w = totals if totals is not None else (0, 0, None, None, 0, 0)
+    return {"kind": kind, "dataset_name": dataset, "hour_ms": hour_ms, "n": n, "length_sum": s,
+            "length_min": lo, "length_max": hi, "black": b, "white": w, "dropped": dropped}
+
+
+def _frame(rows):
+    return pd.DataFrame(rows, columns=[f.name for f in EMITTED.fields]).astype(
+        {c: "Int64" for c in ("n", "length_sum", "length_min", "length_max", "black", "white", "dropped")}
+    )
+
+
+def _fold_hour(key, chunks, state):
+    dataset, hour_ms = key[0], int(key[1])
+    if dataset is None:
+        # The end-of-input marker: it only moves the watermark.
+        for _ in chunks:
+            pass
+        return
+    if state.hasTimedOut:
+        totals = state.get
+        state.remove()
+        yield _frame([_row("hour", dataset, hour_ms, totals)])
+        return
+    watermark = state.getCurrentWatermarkMs()
+    closed = hour_ms + HOUR_MS <= watermark
+    n = s = b = w = 0
+    lo = hi = None
+    for c in chunks:
+        if c.empty:
+            continue
+        n += len(c)
+        if not closed:
+            lengths = c["game_length"].astype("int64")
+            s += int(lengths.sum())
+            cmin, cmax = int(lengths.min()), int(lengths.max())
+            lo = cmin if lo is None else min(lo, cmin)
+            hi = cmax if hi is None else max(hi, cmax)
+            b += int((c["winner"] == "black").sum())
+            w += int((c["winner"] == "white").sum())
+    out = []
+    if closed:
+        out.append(_row("late", dataset, hour_ms, dropped=n))
+        if state.exists:
+            out.append(_row("hour", dataset, hour_ms, state.get))
+            state.remove()
+    elif n:
+        if state.exists:
+            pn, ps, plo, phi, pb, pw = state.get
+            n, s, lo, hi, b, w = pn + n, ps + s, min(plo, lo), max(phi, hi), pb + b, pw + w
+        state.update((n, s, lo, hi, b, w))
+        state.setTimeoutTimestamp(hour_ms + HOUR_MS - 1)
+    if out:
+        yield _frame(out)
+
+
+def hour_key(event_time: str = "event_time"):
+    """Start of the event's UTC hour in epoch milliseconds (a plain long)."""
+    ms = F.unix_millis(F.col(event_time))
+    return (F.floor(ms / HOUR_MS) * HOUR_MS).cast("long")
+
+
+# Watermark metadata key Spark attaches to an event-time column.
+WATERMARK_DELAY_KEY = "spark.watermarkDelayMs"
+
+
+def closing_hours(games: DataFrame, delay_ms: int = 60_000) -> DataFrame:
+    """Closed-hour partials and late-row counts from a watermarked game stream.
+
+    ``games`` must carry a watermark on ``event_time``.  Event-time timeouts
+    need an input column marked as event time; Spark also drops rows whose
+    marked column is behind the previous batch's watermark.  The marked
+    column here is a constant at the end of time, so Spark drops nothing and
+    the keyed state alone decides lateness, by the current watermark.
+    """
+    from kifu.streaming.end_of_input import END_OF_INPUT
+
+    keyed = games.select(
+        "dataset_name", hour_key().alias("hour_ms"), "game_length", "winner",
+        F.lit(END_OF_INPUT).cast("timestamp").alias("_never_late"),
+    ).withMetadata("_never_late", {WATERMARK_DELAY_KEY: int(delay_ms)})
+    return keyed.groupBy("dataset_name", "hour_ms").applyInPandasWithState(
+        _fold_hour, EMITTED, STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+
+def as_partials(emitted: DataFrame) -> DataFrame:
+    """The hourly partials in the emitted rows."""
+    start = F.timestamp_millis("hour_ms")
+    return emitted.where(F.col("kind") == "hour").select(
+        start.alias("window_start"), (start + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        "dataset_name", "n", "length_sum", "length_min", "length_max", "black", "white",
+        (F.col("n") - F.col("black") - F.col("white")).alias("none"),
+    )
+
+
+def as_late_counts(emitted: DataFrame) -> DataFrame:
+    """Rows dropped as late, per dataset and hour."""
+    start = F.timestamp_millis("hour_ms")
+    return (
+        emitted.where(F.col("kind") == "late")
+        .groupBy("hour_ms", "dataset_name").agg(F.sum("dropped").alias("dropped"))
+        .select(start.alias("window_start"), (start + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                "dataset_name", "dropped")
+    )
