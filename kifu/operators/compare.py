@@ -3,8 +3,8 @@
 An inner equi-join on (dataset, key): hourly rows without a baseline entry
 give nothing, so an outcome the baseline never saw is never compared.  The
 baseline is validated to have unique keys, so the join never multiplies
-rows.  A baseline of bounded size is inlined into the plan with exact size
-statistics, so Spark broadcasts it; a longer one is joined by shuffle.
+rows.  A baseline of bounded size arrives inlined and marked for broadcast
+(see ``kifu.sources.baseline``); a longer one is joined by shuffle.
 """
 
 from __future__ import annotations

@@ -17,8 +17,9 @@ TUPLE = r"^\(([^,]*),([^,]*),([^,]*)\)$"
 INTEGER = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# A validated baseline at most this long is inlined into the plan (and thus
-# broadcast); a longer one is kept as a checkpointed table.
+# A validated baseline at most this long is inlined into the plan and
+# broadcast to every join; a longer one is kept as a checkpointed table and
+# joined by shuffle.
 INLINE_LIMIT = 10_000
 
 
@@ -68,7 +69,8 @@ def _materialise(df: DataFrame, rows: int) -> DataFrame:
     ``rows`` is the validated line count, so the inlined size is bounded.
     """
     if rows <= INLINE_LIMIT:
-        return df.sparkSession.createDataFrame(df.collect(), df.schema)
+        # Proven small: pin it in the plan and mark it for broadcast joins.
+        return F.broadcast(df.sparkSession.createDataFrame(df.collect(), df.schema))
     return df.checkpoint(eager=True)
 
 

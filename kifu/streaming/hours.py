@@ -48,10 +48,16 @@ def _row(kind, dataset, hour_ms, totals=None, dropped=0):
             "length_min": lo, "length_max": hi, "black": b, "white": w, "dropped": dropped}
 
 
+_COUNTS = ("n", "length_sum", "length_min", "length_max", "black", "white", "dropped")
+
+
 def _frame(rows):
-    return pd.DataFrame(rows, columns=[f.name for f in EMITTED.fields]).astype(
-        {c: "Int64" for c in ("n", "length_sum", "length_min", "length_max", "black", "white", "dropped")}
-    )
+    data = {"kind": pd.Series([r["kind"] for r in rows], dtype="object"),
+            "dataset_name": pd.Series([r["dataset_name"] for r in rows], dtype="object"),
+            "hour_ms": pd.Series([r["hour_ms"] for r in rows], dtype="int64")}
+    for c in _COUNTS:
+        data[c] = pd.array([r[c] for r in rows], dtype="Int64")
+    return pd.DataFrame(data)
 
 
 def _fold_hour(key, chunks, state):

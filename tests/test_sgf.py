@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from kifu.functions import sgf
 from kifu.operators import extract
 from kifu.plans import corpus_jobs
-from tests import sgf_reference as R
+from tests import plain_sgf as R
 
 # Small records written for the test, with the move count and winner the
 # extraction must find (None for the reason of an unparsable one).
