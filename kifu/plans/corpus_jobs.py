@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kifu import session
-from kifu.functions import paths as P
 from kifu.functions.text import float32_text, tuple_line
 from kifu.operators import corpus, extract, sampling, stats
 from kifu.plans.game_log_jobs import read_game_table

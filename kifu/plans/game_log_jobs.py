@@ -129,20 +129,15 @@ def game_log_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def game_log_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                   quarantine_dir: str | None = None) -> DataFrame:
-    """Validate the game log, quarantine invalid rows, write the game table by dataset."""
+    """Validate the game log, quarantine invalid rows, write the game table by dataset.
+
+    The two outputs are two scans with complementary filters, both pushed
+    to the Parquet reader; nothing is cached, so the log may be any size.
+    """
     session.use_utc(spark)
-    log = read_table(spark, tables_dir, "game_log").withColumn("reason", G.reject_reason())
-    # One scan feeds both outputs; the tagged rows are small (no payload).
-    log = log.persist()
-    try:
-        write_table(log.where(F.col("reason").isNotNull()), _out(spark, quarantine_dir, "game_log_quarantine"))
-        games = log.where(F.col("reason").isNull()).select(
-            "file_name", "dataset_name", "game_length",
-            G.outcome(F.col("winner")).alias("winner"), "event_time",
-        )
-        run = write_table(games, _out(spark, out_dir, "games"), partition_by="dataset_name")
-    finally:
-        log.unpersist()
+    log = read_table(spark, tables_dir, "game_log")
+    write_table(G.rejected_rows(log), _out(spark, quarantine_dir, "game_log_quarantine"))
+    run = write_table(G.valid_games(log), _out(spark, out_dir, "games"), partition_by="dataset_name")
     return read_game_table(spark, run)
 
 

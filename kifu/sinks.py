@@ -68,3 +68,22 @@ def write_table(df: DataFrame, base: str, partition_by: str | None = None) -> st
         writer = writer.partitionBy(partition_by)
     writer.save(run)
     return run
+
+
+def print_lines(rows: DataFrame, *cols: str, limit: int = 1000) -> None:
+    """Print a small result as tuple lines '(a,b,c)' on the console, in order."""
+    from pyspark.sql import functions as F
+
+    for r in rows.select(tuple_line(*[F.col(c) for c in cols]).alias("line")).limit(limit).toLocalIterator():
+        print(r.line)
+
+
+def console_stream(stream: DataFrame, checkpoint: str, *cols: str):
+    """Print a stream's rows as tuple lines as they are emitted (Spark's console sink)."""
+    from pyspark.sql import functions as F
+
+    lines = stream.select(tuple_line(*[F.col(c) for c in cols]).alias("line"))
+    return (
+        lines.writeStream.format("console").option("truncate", "false").outputMode("append")
+        .option("checkpointLocation", checkpoint).start()
+    )

@@ -7,9 +7,11 @@ the batch it arrives in, is dropped and counted.  (Spark's built-in
 aggregation filters late rows with the previous batch's watermark, one batch
 behind, so the hours are kept as explicit keyed state instead.)
 
-State per (dataset, hour) is six running numbers; the rows of a key reach
-Python in Arrow chunks and are folded chunk by chunk, so even a hot hour
-holds only one chunk in memory.  Each key gets an event-time timeout at the
+Rows are first combined map-side: each input partition folds its rows into
+one partial per (dataset, hour) (``mapInPandas``), so the shuffle carries a
+few partials per task and key, however hot an hour is.  State per (dataset,
+hour) is six running numbers; the partials of a key reach Python in Arrow
+chunks and are folded chunk by chunk.  Each key gets an event-time timeout at the
 hour's end: when the watermark passes it, the hour's partial is emitted
 once and its state removed.  Late rows give a separate ``late`` row with
 their count.
@@ -60,13 +62,38 @@ def _frame(rows):
     return pd.DataFrame(data)
 
 
+PARTIAL = T.StructType([
+    T.StructField("dataset_name", T.StringType()),
+    T.StructField("hour_ms", T.LongType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("length_sum", T.LongType()),
+    T.StructField("length_min", T.LongType()),
+    T.StructField("length_max", T.LongType()),
+    T.StructField("black", T.LongType()),
+    T.StructField("white", T.LongType()),
+])
+
+
+def _combine(batches):
+    """Map-side combine: one partial per (dataset, hour) per Arrow batch."""
+    for pdf in batches:
+        pdf = pdf[pdf["dataset_name"].notna()]  # the end-of-input marker stops here
+        if pdf.empty:
+            continue
+        lengths = pdf["game_length"].astype("int64")
+        g = pd.DataFrame({
+            "dataset_name": pdf["dataset_name"], "hour_ms": pdf["hour_ms"].astype("int64"),
+            "length": lengths, "black": (pdf["winner"] == "black").astype("int64"),
+            "white": (pdf["winner"] == "white").astype("int64"),
+        }).groupby(["dataset_name", "hour_ms"], sort=False).agg(
+            n=("length", "size"), length_sum=("length", "sum"), length_min=("length", "min"),
+            length_max=("length", "max"), black=("black", "sum"), white=("white", "sum"),
+        ).reset_index()
+        yield g.astype({c: "int64" for c in ("n", "length_sum", "length_min", "length_max", "black", "white")})
+
+
 def _fold_hour(key, chunks, state):
     dataset, hour_ms = key[0], int(key[1])
-    if dataset is None:
-        # The end-of-input marker: it only moves the watermark.
-        for _ in chunks:
-            pass
-        return
     if state.hasTimedOut:
         totals = state.get
         state.remove()
@@ -79,15 +106,14 @@ def _fold_hour(key, chunks, state):
     for c in chunks:
         if c.empty:
             continue
-        n += len(c)
+        n += int(c["n"].sum())
         if not closed:
-            lengths = c["game_length"].astype("int64")
-            s += int(lengths.sum())
-            cmin, cmax = int(lengths.min()), int(lengths.max())
+            s += int(c["length_sum"].sum())
+            cmin, cmax = int(c["length_min"].min()), int(c["length_max"].max())
             lo = cmin if lo is None else min(lo, cmin)
             hi = cmax if hi is None else max(hi, cmax)
-            b += int((c["winner"] == "black").sum())
-            w += int((c["winner"] == "white").sum())
+            b += int(c["black"].sum())
+            w += int(c["white"].sum())
     out = []
     if closed:
         out.append(_row("late", dataset, hour_ms, dropped=n))
@@ -125,9 +151,10 @@ def closing_hours(games: DataFrame, delay_ms: int = 60_000) -> DataFrame:
     """
     from kifu.streaming.end_of_input import END_OF_INPUT
 
-    keyed = games.select(
-        "dataset_name", hour_key().alias("hour_ms"), "game_length", "winner",
-        F.lit(END_OF_INPUT).cast("timestamp").alias("_never_late"),
+    combined = games.select("dataset_name", hour_key().alias("hour_ms"), "game_length", "winner") \
+        .mapInPandas(_combine, PARTIAL)
+    keyed = combined.withColumn(
+        "_never_late", F.lit(END_OF_INPUT).cast("timestamp")
     ).withMetadata("_never_late", {WATERMARK_DELAY_KEY: int(delay_ms)})
     return keyed.groupBy("dataset_name", "hour_ms").applyInPandasWithState(
         _fold_hour, EMITTED, STATE, "append", GroupStateTimeout.EventTimeTimeout

@@ -18,7 +18,7 @@ from kifu.operators import corpus, extract
 from kifu.sources import game_log as G
 from kifu.streaming import hours as H
 from kifu.streaming import sources
-from kifu.streaming.end_of_input import END_OF_INPUT, with_end_of_input
+from kifu.streaming.end_of_input import with_end_of_input
 from kifu.streaming.hourly import DELAY, HourlyPipeline, folder_key, pipeline_for
 from kifu.streaming.runner import exclusive, run_available
 
@@ -47,12 +47,6 @@ def late_rows(pipeline: HourlyPipeline) -> DataFrame:
     ).where(F.col("dropped") > 0)
 
 
-def hourly_counts(games: DataFrame) -> DataFrame:
-    return games.groupBy(F.window("event_time", "1 hour").alias("w"), "dataset_name").agg(
-        F.count(F.lit(1)).alias("total")
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "dataset_name", "total")
-
-
 def flushed_hours(pipeline: HourlyPipeline, delivered: DataFrame, delay_seconds: int = 60) -> DataFrame:
     """Hours still open when input ended, emitted only by the end-of-input flush.
 
@@ -208,6 +202,6 @@ def load_corpus_stream(spark: SparkSession, landing_dir: str, work_dir: str,
 
 
 __all__ = [
-    "END_OF_INPUT", "game_log_pipeline", "late_rows", "flushed_hours", "union_corpora_counts",
+    "game_log_pipeline", "late_rows", "flushed_hours", "union_corpora_counts",
     "load_game_log_stream", "file_games_stream", "file_pipeline", "load_corpus_stream",
 ]

@@ -1,7 +1,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kifu.functions import sgf
 from kifu.operators import extract
 from kifu.plans import corpus_jobs
 from tests import plain_sgf as R
