@@ -24,15 +24,20 @@ RECORD_CHARSET = "ISO-8859-1"
 # before the first game tree.
 LEADING_NOISE = r"^(?:\u00ef\u00bb\u00bf)?\s*"
 
-# One token: a structural character or a whole property with its values.
-TOKEN = r"(?s)[();]|[A-Za-z]++\s*+(?:\[(?:[^\]\\]++|\\.)*+\]\s*+)++"
+# One token: a structural character, or a property identifier that is
+# followed by its bracketed values.  Group 1 is the structural character or
+# the identifier; group 2 (captured by look-ahead, so the value is still read
+# with its escapes) is the first character of the property's first value.
+TOKEN = (
+    r"(?s)([();]|[A-Za-z]++(?=\s*+\[))"
+    r"(?:(?<=[A-Za-z])\s*+\[(?=([^\]]?))(?:[^\]\\]++|\\.)*+\]\s*+(?:\[(?:[^\]\\]++|\\.)*+\]\s*+)*+)?"
+)
 
 # One complete bracketed value.
 VALUE = r"(?s)\[(?:[^\]\\]++|\\.)*+\]"
 
-# Move properties: exactly B or W, followed by white space or a value.
-MOVE = r"^[BW][\s\[]"
-RESULT = r"^RE[\s\[]"
+# A move among space-separated token names: exactly B or W.
+MOVE_NAME = r"(?<= )[BW](?= )"
 
 
 def record_text(content: Column) -> Column:
@@ -40,25 +45,35 @@ def record_text(content: Column) -> Column:
     return F.regexp_replace(F.decode(content, RECORD_CHARSET), LEADING_NOISE, "")
 
 
-def main_line(text: Column) -> Column:
-    """Tokens of the first game tree's main line (before the first ``)``)."""
-    tokens = F.regexp_extract_all(text, F.lit(TOKEN), 0)
-    close = F.array_position(tokens, ")")
-    return F.when(close > 0, F.slice(tokens, F.lit(1), (close - 1).cast("int"))).otherwise(tokens)
+def token_names(text: Column) -> Column:
+    """Names of all tokens in order: '(', ')', ';' or a property identifier."""
+    return F.regexp_extract_all(text, F.lit(TOKEN), 1)
+
+
+def token_first_chars(text: Column) -> Column:
+    """Per token, the first character of its first value ('' for structure)."""
+    return F.regexp_extract_all(text, F.lit(TOKEN), 2)
+
+
+def main_line(names: Column) -> Column:
+    """Token names of the first game tree's main line (before the first ')')."""
+    close = F.array_position(names, ")")
+    return F.when(close > 0, F.slice(names, F.lit(1), (close - 1).cast("int"))).otherwise(names)
 
 
 def move_count(main: Column) -> Column:
     """Number of main-line moves; passes count, setup stones do not."""
-    return F.size(F.filter(main, lambda t: t.rlike(MOVE))).cast("int")
+    joined = F.concat(F.lit(" "), F.array_join(main, " "), F.lit(" "))
+    return F.size(F.regexp_extract_all(joined, F.lit(MOVE_NAME), 0)).cast("int")
 
 
-def result_winner(main: Column) -> Column:
-    """black/white/none from the first character of the first RE value."""
-    first_re = F.get(F.filter(main, lambda t: t.rlike(RESULT)), 0)
-    first_char = F.lower(F.regexp_extract(first_re, r"^RE\s*\[([^\]]?)", 1))
+def result_winner(main: Column, first_chars: Column) -> Column:
+    """black/white/none from the first character of the first main-line RE value."""
+    at = F.array_position(main, "RE")
+    first = F.lower(F.when(at > 0, F.element_at(first_chars, at.cast("int"))))
     return (
-        F.when(first_char == "b", F.lit("black"))
-        .when(first_char == "w", F.lit("white"))
+        F.when(first == "b", F.lit("black"))
+        .when(first == "w", F.lit("white"))
         .otherwise(F.lit("none"))
     )
 

@@ -18,13 +18,18 @@ from kifu.functions import sgf
 def parse_files(files: DataFrame, *keep: str) -> DataFrame:
     """Per file: path, length, reason (null when parsable), game_length, winner, event_time."""
     text = sgf.record_text(F.col("content"))
-    parsed = files.select("path", "length", "modification_time", *keep, text.alias("_text"))
-    main = sgf.main_line(F.col("_text"))
-    return parsed.select(
-        "path", "length", *keep,
+    decoded = files.select("path", "length", "modification_time", *keep, text.alias("_text"))
+    tokens = decoded.select(
+        "path", "length", "modification_time", *keep,
         sgf.unparsable_reason(F.col("_text")).alias("reason"),
+        sgf.token_names(F.col("_text")).alias("_names"),
+        sgf.token_first_chars(F.col("_text")).alias("_firsts"),
+    )
+    main = sgf.main_line(F.col("_names"))
+    return tokens.select(
+        "path", "length", *keep, "reason",
         sgf.move_count(main).alias("game_length"),
-        sgf.result_winner(main).alias("winner"),
+        sgf.result_winner(main, F.col("_firsts")).alias("winner"),
         F.date_trunc("second", "modification_time").alias("event_time"),
     )
 

@@ -17,7 +17,7 @@ from kifu.functions.text import float32_text, tuple_line
 from kifu.operators import corpus, extract, sampling, stats
 from kifu.plans.game_log_jobs import read_game_table
 from kifu.sinks import new_run_dir, write_table
-from kifu.sources.tables import read_table
+from kifu.sources.tables import read_table, spread
 
 # Default sample: 1% of each corpus; seeds of the offline and streaming jobs.
 DEFAULT_FRACTION = 0.01
@@ -26,8 +26,9 @@ STREAM_SEED = 69
 
 
 def read_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw-file table, spread over the cores before the CPU-heavy parse."""
     session.use_utc(spark)
-    return read_table(spark, tables_dir, "sgf_files")
+    return spread(read_table(spark, tables_dir, "sgf_files"))
 
 
 def read_corpus_directory(spark: SparkSession, root: str) -> DataFrame:

@@ -19,12 +19,14 @@ from kifu.operators import extract, ingest, stats
 from kifu.plans.game_log_jobs import read_game_table
 from kifu.sinks import write_table
 from kifu.sources import archives as A
-from kifu.sources.tables import read_table
+from kifu.sources.tables import read_table, spread
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     session.use_utc(spark)
-    return read_table(spark, tables_dir, name)
+    df = read_table(spark, tables_dir, name)
+    # Archives are opened one by one in Python: spread them over the cores.
+    return spread(df) if name == "sgf_archives" else df
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:

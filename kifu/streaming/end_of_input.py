@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Event time of the end-of-input marker: later than any real record.
@@ -47,9 +48,27 @@ def control_stream(spark: SparkSession, control_dir: str, schema: T.StructType)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(control_dir)
 
 
+def _nullable(stream: DataFrame) -> DataFrame:
+    """The stream with every string column nullable.
+
+    Spark replaces a source without new data in a micro-batch by an empty
+    relation, so a union's nullability can change from batch to batch, and a
+    stateful step keyed on it would see two key schemas.  ``nullif`` with a
+    character that never starts a name keeps the values and makes the column
+    nullable in every batch.
+    """
+    cols = [
+        F.nullif(F.col(f.name), F.lit("\u0000")).alias(f.name)
+        if isinstance(f.dataType, T.StringType) and not f.nullable else F.col(f.name)
+        for f in stream.schema.fields
+    ]
+    return stream.select(*cols)
+
+
 def with_end_of_input(stream: DataFrame, control_dir: str) -> DataFrame:
     """The stream united with its control stream of end-of-input markers."""
-    return stream.unionByName(control_stream(stream.sparkSession, control_dir, stream.schema))
+    data = _nullable(stream)
+    return data.unionByName(control_stream(stream.sparkSession, control_dir, data.schema))
 
 
 def signal_end_of_input(spark: SparkSession, control_dir: str, schema: T.StructType,

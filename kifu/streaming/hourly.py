@@ -54,12 +54,18 @@ class HourlyPipeline:
     """
 
     def __init__(self, spark: SparkSession, games: Callable[[], DataFrame], work_dir: str,
-                 delay: str = DELAY, state_partitions: int | None = None):
+                 delay: str = DELAY, state_partitions: int | None = None, in_order: bool = False):
+        """``in_order`` declares that event time never decreases from one
+        micro-batch to the next (files read in modification-time order, timed
+        by that modification time).  No row can then be late, and Spark's
+        built-in window aggregation, entirely in the JVM, gives the same hours
+        as the keyed state."""
         self.spark = spark
         self.games = games
         self.work = work_dir.rstrip("/")
         self.delay = delay
         self.state_partitions = state_partitions
+        self.in_order = in_order
 
     # ---- paths
     def path(self, *parts: str) -> str:
@@ -94,6 +100,13 @@ class HourlyPipeline:
         return self.partials_dir
 
     def _run_partials_once(self, ckpt: str):
+        if self.in_order:
+            games = EOI.with_end_of_input(self.games().select(*S.GAMES.fieldNames()), self.control)
+            partials = hourly.hourly_partials(games.withWatermark("event_time", self.delay))
+            with shuffle_partitions(self.spark, self.state_partitions):
+                writer = partials.writeStream.format("parquet").outputMode("append").option("path", self.partials_dir)
+                run_available(writer, ckpt)
+            return
         with shuffle_partitions(self.spark, self.state_partitions):
             writer = self.emitted_stream().writeStream.format("parquet").outputMode("append") \
                 .option("path", self.emitted_dir)
@@ -108,7 +121,10 @@ class HourlyPipeline:
         return self.spark.read.schema(S.HOURLY_PARTIALS).parquet(self.partials_dir)
 
     def late_counts(self) -> DataFrame:
-        """Rows dropped as late so far, per dataset and hour."""
+        """Rows dropped as late so far, per dataset and hour (none for in-order input)."""
+        if self.in_order:
+            return self.spark.createDataFrame(
+                [], "window_start timestamp, window_end timestamp, dataset_name string, dropped bigint")
         return H.as_late_counts(self.spark.read.schema(H.EMITTED).parquet(self.emitted_dir))
 
     # ---- stage two

@@ -164,15 +164,18 @@ def file_games_stream(listing: DataFrame, kgs_root: str | None = P.KGS_ROOT, gog
 def file_pipeline(spark: SparkSession, landing_dir: str, sample: DataFrame | None = None,
                   files_per_trigger: int | None = 1, state_partitions: int | None = None,
                   work_dir: str | None = None) -> HourlyPipeline:
-    """Hourly pipeline over raw SGF files; event time is the modification time."""
+    """Hourly pipeline over raw SGF files; event time is the modification time.
+
+    Files are read in modification-time order and timed by it, so no file is
+    late and the hours are closed by Spark's window aggregation in the JVM.
+    """
 
     def games() -> DataFrame:
         return file_games_stream(sources.file_listing_stream(spark, landing_dir, files_per_trigger), sample=sample)
 
-    if work_dir:
-        return HourlyPipeline(spark, games, work_dir, state_partitions=state_partitions)
     key = landing_dir if sample is None else landing_dir + "#sampled"
-    return pipeline_for(spark, games, key, state_partitions)
+    work = work_dir or session.work_path(spark, "streams", folder_key(key))
+    return HourlyPipeline(spark, games, work, state_partitions=state_partitions, in_order=True)
 
 
 def load_corpus_stream(spark: SparkSession, landing_dir: str, work_dir: str,
