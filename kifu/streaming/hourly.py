@@ -5,7 +5,9 @@ end-of-input control stream, get a 60 s event-time watermark and are folded
 per dataset and UTC hour (see ``hours``), so each hour is written once,
 when the watermark passes its end.  A row whose hour has already closed is
 dropped and counted.  Closed hours are appended to the *partials* table
-with a checkpoint.
+with a checkpoint.  For input whose event time never decreases between
+micro-batches (``in_order``), no row can be late, and stage one is Spark's
+window aggregation instead.
 
 Every hourly result is a second, cheap streaming query over the partials
 table: the long-format length statistics and win shares (to text sinks),
@@ -38,10 +40,8 @@ TUPLE = r"^\((.*),([^,]*),([^,]*)\)$"
 
 
 def folder_key(path: str) -> str:
-    """Work-folder name of an input folder (and of this library version)."""
-    from kifu import __version__
-
-    return hashlib.sha1(f"{__version__}|{path}".encode()).hexdigest()[:16]
+    """Work-folder name of an input folder (and of this library's code)."""
+    return hashlib.sha1(f"{session.code_fingerprint()}|{path}".encode()).hexdigest()[:16]
 
 
 class HourlyPipeline:
