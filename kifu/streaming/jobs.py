@@ -163,15 +163,22 @@ def file_games_stream(listing: DataFrame, kgs_root: str | None = P.KGS_ROOT, gog
 
 def file_pipeline(spark: SparkSession, landing_dir: str, sample: DataFrame | None = None,
                   files_per_trigger: int | None = 1, state_partitions: int | None = None,
-                  work_dir: str | None = None) -> HourlyPipeline:
+                  work_dir: str | None = None, kgs_root: str | None = P.KGS_ROOT,
+                  gogod_root: str | None = P.GOGOD_ROOT, raw_files: bool = False) -> HourlyPipeline:
     """Hourly pipeline over raw SGF files; event time is the modification time.
 
+    ``landing_dir`` holds listing rows as Parquet files, or, with
+    ``raw_files``, is a corpus folder whose '.sgf' files are read directly.
     Files are read in modification-time order and timed by it, so no file is
     late and the hours are closed by Spark's window aggregation in the JVM.
     """
 
     def games() -> DataFrame:
-        return file_games_stream(sources.file_listing_stream(spark, landing_dir, files_per_trigger), sample=sample)
+        if raw_files:
+            listing = sources.corpus_file_stream(spark, landing_dir, files_per_trigger)
+        else:
+            listing = sources.file_listing_stream(spark, landing_dir, files_per_trigger)
+        return file_games_stream(listing, kgs_root, gogod_root, sample=sample)
 
     key = landing_dir if sample is None else landing_dir + "#sampled"
     work = work_dir or session.work_path(spark, "streams", folder_key(key))

@@ -10,9 +10,18 @@ per trigger replays arrivals file by file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from kifu import schema as S
 
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 
 def parquet_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -34,7 +43,7 @@ def file_listing_stream(spark: SparkSession, folder: str, max_files_per_trigger:
 def corpus_file_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New '.sgf' files appearing under a corpus root, read with their bytes."""
     reader = (
-        spark.readStream.format("binaryFile")
+        spark.readStream.format("binaryFile").schema(BINARY_FILE)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.sgf")
     )

@@ -33,3 +33,34 @@ def test_directory_scan_and_extract(spark):
         "KGS/KGS-2019_04-19-1255-/sub/b.sgf": (1, "white"),
         "GoGoD/1990/e.sgf": (3, "none"),
     }
+
+
+def test_raw_file_stream(spark):
+    from kifu.streaming import jobs
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    corpus_root = os.path.join(base, "data")
+    # Made-up records: (relative path, content, minutes after 2019-11-01 00:00 UTC).
+    files = [
+        ("KGS/KGS-2019_11-19-1-/a.sgf", b"(;RE[B+R];B[aa];W[bb])", 5),
+        ("KGS/KGS-2019_11-19-1-/b.sgf", b"(;RE[W+1];B[aa];W[bb];B[cc];W[dd])", 50),
+        ("GoGoD/2019/c.sgf", b"(;RE[B+2];B[aa])", 70),
+        ("GoGoD/Non19x19/d.sgf", b"(;B[aa])", 80),
+        ("KGS/KGS-2019_11-19-1-/e.sgf", b"(;B[aa", 90),
+    ]
+    start = 1572566400  # 2019-11-01 00:00:00 UTC
+    for rel, data, minute in files:
+        path = os.path.join(corpus_root, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
+            f.write(data)
+        os.utime(path, (start + 60 * minute, start + 60 * minute))
+    pipe = jobs.file_pipeline(
+        spark, f"file:{corpus_root}", files_per_trigger=2, work_dir=os.path.join(base, "work"),
+        kgs_root=f"file:{corpus_root}/KGS/", gogod_root=f"file:{corpus_root}/GoGoD/", raw_files=True,
+    )
+    got = {(r.window_start.hour, r.dataset_name, r.stat): r.value for r in pipe.length_analysis().collect()}
+    assert got == {
+        (0, "KGS", "count"): 2, (0, "KGS", "max"): 4, (0, "KGS", "mean"): 3, (0, "KGS", "min"): 2,
+        (1, "GoGoD", "count"): 1, (1, "GoGoD", "max"): 1, (1, "GoGoD", "mean"): 1, (1, "GoGoD", "min"): 1,
+    }
