@@ -59,8 +59,12 @@ def invalid_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.invalid_archives(_read(spark, tables_dir, "sgf_archives"))
 
 
-def archive_expand(spark: SparkSession, tables_dir: str, kgs_root: str = P.KGS_ROOT) -> DataFrame:
-    return A.expand_archives(_read(spark, tables_dir, "sgf_archives"), kgs_root)
+def archive_expand(spark: SparkSession, tables_dir: str, kgs_root: str = P.KGS_ROOT,
+                   report_dir: str | None = None) -> DataFrame:
+    """Member rows of every valid zip; files that are not valid zips are reported."""
+    archives = _read(spark, tables_dir, "sgf_archives")
+    write_table(A.invalid_archives(archives), _out(spark, report_dir, "invalid_archives"))
+    return A.expand_archives(archives, kgs_root)
 
 
 def _member_files(archives: DataFrame, kgs_root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kifu.operators.forecast import FORECAST_DATASETS
+from kifu.operators.stats import share
 
 TOTALS = ("n", "length_sum", "black", "white", "none")
 
@@ -44,6 +45,17 @@ def _fold(key, batches, state):
     yield out
 
 
+def forecast_stream(partials: DataFrame, datasets=FORECAST_DATASETS) -> DataFrame:
+    """Running totals with the next hour's predicted mean and outcome shares."""
+    totals = running_totals_stream(partials, datasets)
+    n = F.col("total_n")
+    return totals.select(
+        "*",
+        F.expr("total_length_sum div total_n").alias("predicted_mean"),
+        *[share(F.col(f"total_{o}"), n).alias(f"predicted_{o}") for o in ("black", "white", "none")],
+    )
+
+
 def running_totals_stream(partials: DataFrame, datasets=FORECAST_DATASETS) -> DataFrame:
     """Per dataset and closed hour: totals through that hour, kept across micro-batches."""
     if datasets is not None:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from kifu import schema as S
 from kifu import session
 from kifu.functions.text import float32_text, tuple_line
-from kifu.operators import compare, forecast, hourly
+from kifu.operators import compare, hourly
 from kifu.streaming import end_of_input as EOI
 from kifu.streaming import forecast as SF
 from kifu.streaming import hours as H
@@ -184,17 +184,26 @@ class HourlyPipeline:
         return self.spark.read.parquet(self._run_downstream("share_comparison", df))
 
     def running_totals(self, finish: bool = True) -> DataFrame:
-        """Per dataset and closed hour, the running totals (keyed streaming state)."""
+        """Per dataset and closed hour: running totals and the forecasts made from them.
+
+        The forecast sink is appended as hours close (keyed streaming state).
+        """
         self.run_partials(finish)
         with shuffle_partitions(self.spark, self.state_partitions):
-            out = self._run_downstream("running_totals", SF.running_totals_stream(self.closed_hours()))
+            out = self._run_downstream("forecasts", SF.forecast_stream(self.closed_hours()))
         return self.spark.read.parquet(out)
 
     def mean_forecast(self, finish: bool = True) -> DataFrame:
-        return forecast.mean_forecast_from_totals(self.running_totals(finish))
+        return self.running_totals(finish).select("dataset_name", "forecast_start", "predicted_mean")
 
     def share_forecast(self, finish: bool = True) -> DataFrame:
-        return forecast.share_forecast_from_totals(self.running_totals(finish))
+        return self.running_totals(finish).select(
+            "dataset_name", "forecast_start",
+            F.inline(F.array(*[
+                F.struct(F.lit(o).alias("winner"), F.col(f"predicted_{o}").alias("predicted_share"))
+                for o in ("black", "white", "none")
+            ])),
+        )
 
 
 def pipeline_for(spark: SparkSession, games: Callable[[], DataFrame], input_dir: str,

@@ -173,6 +173,10 @@ def file_pipeline(spark: SparkSession, landing_dir: str, sample: DataFrame | Non
     late and the hours are closed by Spark's window aggregation in the JVM.
     """
 
+    if sample is not None:
+        # Drawn once, before streaming: pin it so micro-batches do not redraw it.
+        sample = sample.select("path").checkpoint(eager=True)
+
     def games() -> DataFrame:
         if raw_files:
             listing = sources.corpus_file_stream(spark, landing_dir, files_per_trigger)
@@ -185,6 +189,21 @@ def file_pipeline(spark: SparkSession, landing_dir: str, sample: DataFrame | Non
     return HourlyPipeline(spark, games, work, state_partitions=state_partitions, in_order=True)
 
 
+def stream_sample(listing: DataFrame, fraction: float, seed: int = 69,
+                  kgs_root: str | None = P.KGS_ROOT, gogod_root: str | None = P.GOGOD_ROOT) -> DataFrame | None:
+    """The exact-size sample of the files listed now, for a sampled file stream.
+
+    Exact sizes need each corpus's file count, so the sample is drawn from a
+    bounded listing before the stream starts.  Fraction 1 keeps every file
+    and needs no sample.
+    """
+    from kifu.operators import sampling
+
+    if sampling.check_fraction(fraction) == 1.0:
+        return None
+    return sampling.exact_sample(corpus.corpus_files(listing, kgs_root, gogod_root), fraction, seed)
+
+
 def load_corpus_stream(spark: SparkSession, landing_dir: str, work_dir: str,
                        files_per_trigger: int | None = None) -> str:
     """Extract newly listed kept files into the game table; quarantine unparsable ones."""

@@ -64,3 +64,28 @@ def test_raw_file_stream(spark):
         (0, "KGS", "count"): 2, (0, "KGS", "max"): 4, (0, "KGS", "mean"): 3, (0, "KGS", "min"): 2,
         (1, "GoGoD", "count"): 1, (1, "GoGoD", "max"): 1, (1, "GoGoD", "mean"): 1, (1, "GoGoD", "min"): 1,
     }
+
+
+def test_sampled_raw_file_stream(spark):
+    from pyspark.sql import functions as F
+
+    from kifu.streaming import jobs
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    corpus_root = os.path.join(base, "data")
+    start = 1572566400  # 2019-11-01 00:00:00 UTC
+    # Made-up records: ten KGS and six GoGoD games over three hours.
+    names = [f"KGS/KGS-2019_11-19-1-/{i}.sgf" for i in range(10)] + [f"GoGoD/2019/{i}.sgf" for i in range(6)]
+    for i, rel in enumerate(names):
+        path = os.path.join(corpus_root, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
+            f.write(b"(;RE[B+R];B[aa])")
+        os.utime(path, (start + 600 * i, start + 600 * i))
+    kgs, gogod = f"file:{corpus_root}/KGS/", f"file:{corpus_root}/GoGoD/"
+    sample = jobs.stream_sample(read_corpus_directory(spark, f"file:{corpus_root}"), 0.5, 69, kgs, gogod)
+    pipe = jobs.file_pipeline(spark, f"file:{corpus_root}", sample=sample, files_per_trigger=4,
+                              work_dir=os.path.join(base, "work"), kgs_root=kgs, gogod_root=gogod, raw_files=True)
+    counts = pipe.length_analysis().where(F.col("stat") == "count").groupBy("dataset_name").agg(F.sum("value")).collect()
+    assert {r[0]: r[1] for r in counts} == {"KGS": 5, "GoGoD": 3}
+    assert jobs.stream_sample(read_corpus_directory(spark, f"file:{corpus_root}"), 1.0) is None
