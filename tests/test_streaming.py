@@ -93,3 +93,38 @@ def test_restart_continues_without_repeats(spark):
         os.utime(target, (1_600_000_003 + i, 1_600_000_003 + i))
     stats = _stats(pipe.length_analysis())
     assert (stats[(0, "count")], stats[(1, "count")], stats[(2, "count")]) == (3, 5, 1)
+
+
+def _landing_two(batches):
+    """Each batch: list of (dataset, event_time) rows, one file per batch."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(folder, "landing")
+    os.makedirs(landing)
+    for i, rows in enumerate(batches):
+        table = pa.table({
+            "file_name": pa.array([f"/x/{i}-{j}.sgf" for j in range(len(rows))], pa.string()),
+            "dataset_name": pa.array([d for d, _ in rows], pa.string()),
+            "game_length": pa.array([10] * len(rows), pa.int32()),
+            "winner": pa.array(["white"] * len(rows), pa.string()),
+            "event_time": pa.array([t for _, t in rows], pa.timestamp("us", tz="UTC")),
+            "received_at": pa.array([t for _, t in rows], pa.timestamp("us", tz="UTC")),
+        })
+        path = os.path.join(landing, f"{i:04d}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))
+    return landing, os.path.join(folder, "work")
+
+
+def test_united_corpora_follow_the_slower_watermark(spark):
+    batches = [
+        [("KGS", _at(0, 10)), ("GoGoD", _at(0, 10))],
+        [("KGS", _at(3, 0)), ("GoGoD", _at(0, 20))],
+        [("KGS", _at(0, 30))],  # behind KGS's own watermark, not the united one
+        [("GoGoD", _at(3, 30))],
+        [("GoGoD", _at(3, 40))],
+        [("KGS", _at(0, 40))],  # now both watermarks are past hour 0: dropped
+    ]
+    landing, work = _landing_two(batches)
+    got = {(r.dataset_name, r.window_start.hour): r.n
+           for r in J.union_corpora_counts(spark, landing, work_dir=work, state_partitions=2).collect()}
+    assert got == {("KGS", 0): 2, ("GoGoD", 0): 2, ("KGS", 3): 1, ("GoGoD", 3): 2}
