@@ -23,7 +23,7 @@ def length_aggregates(games: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def truncated_mean(total: str = "length_sum", count: str = "n"):
+def truncated_mean(total: str = "length_sum", count: str = "n") -> Column:
     """Integer quotient: 201 / 2 is 100."""
     return F.expr(f"{total} div {count}")
 
