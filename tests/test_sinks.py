@@ -14,3 +14,22 @@ def test_runs_are_versions_not_overwrites(spark, tmp_path):
     second = write_table(df, base)
     assert latest_run(spark, base) == second != first
     assert [r.value for r in spark.read.text(first).collect()] == ["(GoGoD ,mean,5)"]
+
+
+def test_compare_is_refused_without_saved_offline_reports(spark, tmp_path):
+    import pytest
+
+    from kifu.plans.run_all import saved_baselines
+    from kifu.sources.baseline import BaselineError
+
+    reports = f"file:{tmp_path}/reports"
+    with pytest.raises(BaselineError):
+        saved_baselines(spark, reports)
+    # Made-up saved reports, written the way the offline job writes them.
+    lengths = spark.createDataFrame([("KGS", "count", 3)], "d string, s string, v bigint")
+    shares = spark.createDataFrame([("KGS", "black", "1.0")], "d string, w string, s string")
+    write_text_report(lengths, f"{reports}/length_report", "d", "s", "v")
+    write_text_report(shares, f"{reports}/share_report", "d", "w", "s")
+    length_base, share_base = saved_baselines(spark, reports)
+    assert [tuple(r) for r in length_base.collect()] == [("KGS", "count", 3)]
+    assert [tuple(r) for r in share_base.collect()] == [("KGS", "black", 1.0)]
