@@ -133,3 +133,16 @@ def test_float32_text(spark):
     for r in df.select("x", float32_text(F.col("x")).alias("s")).collect():
         assert r.s == _shortest(r.x), r.x
         assert np.float32(float(r.s)) == np.float32(r.x)
+
+
+def test_exact_sample_gives_every_row_a_fair_chance(spark):
+    from collections import Counter
+
+    df = spark.createDataFrame([(f"p{i}", "KGS") for i in range(400)], "path string, corpus string").cache()
+    seen = Counter()
+    for seed in range(40):
+        seen.update(r.path for r in sampling.exact_sample(df, 0.5, seed).collect())
+    counts = [seen.get(f"p{i}", 0) for i in range(400)]
+    assert sum(counts) == 40 * 200
+    # Each row is chosen about 20 times in 40 draws; none is never or always chosen.
+    assert min(counts) >= 5 and max(counts) <= 35
