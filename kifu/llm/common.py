@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType, _parse_datatype_string
 
 from kifu.session import fresh_work_path
 
@@ -34,36 +36,26 @@ def fold(id_col: str | Column, folds: int) -> Column:
 
 
 def map_texts(
-    df: DataFrame, text_col: str, make: Callable[[], Callable[[list], dict]], keep: list[str], schema: str
+    df: DataFrame, text_col: str, make: Callable[[], Callable[[list], dict]], keep: list[str], added: str
 ) -> DataFrame:
-    """Applies a function to the texts of each Arrow batch; null texts arrive as "".
+    """Adds columns that a function makes from the texts of each Arrow batch.
 
     ``make`` runs once in each task and returns the function, which turns a list
-    of texts into a dict of equally long columns. ``keep`` names the columns
-    that pass through; ``schema`` describes them and the new ones, in order.
+    of texts (null ones arrive as "") into a dict of equally long columns.
+    ``keep`` names the columns that pass through; ``added`` describes the new ones.
     """
-    new = DataFrameSchema(df, keep, schema)
+    more = _parse_datatype_string(added)
+    types = [(f.name, f.type) for f in to_arrow_schema(more)]
+    names = [*keep, *(n for n, _ in types)]
+    columns = df.select(*keep, *([] if text_col in keep else [text_col]))
+    at = keep.index(text_col) if text_col in keep else len(keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fn = make()
         for batch in batches:
-            texts = [t or "" for t in batch.column(len(keep)).to_pylist()]
-            made = fn(texts)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(i) for i in range(len(keep))] + [pa.array(made[n], t) for n, t in new.added], names=new.names
-            )
+            made = fn([t or "" for t in batch.column(at).to_pylist()])
+            new = [pa.array(made[n], t) for n, t in types]
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *new], names=names)
 
-    return df.select(*keep, F.col(text_col).alias("__text")).mapInArrow(run, new.spark)
-
-
-class DataFrameSchema:
-    """The Spark schema of kept and added columns, and the Arrow types of the added ones."""
-
-    def __init__(self, df: DataFrame, keep: list[str], added: str) -> None:
-        from pyspark.sql.pandas.types import to_arrow_schema
-        from pyspark.sql.types import StructType, _parse_datatype_string
-
-        more = _parse_datatype_string(added)
-        self.spark = StructType([*df.select(*keep).schema.fields, *more.fields])
-        self.added = [(f.name, f.type) for f in to_arrow_schema(more)]
-        self.names = [f.name for f in self.spark.fields]
+    schema = StructType([*df.select(*keep).schema.fields, *more.fields])
+    return columns.mapInArrow(run, schema)
