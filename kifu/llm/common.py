@@ -41,7 +41,7 @@ def map_texts(
     """Adds columns that a function makes from the texts of each Arrow batch.
 
     ``make`` runs once in each task and returns the function, which turns a list
-    of texts (null ones arrive as "") into a dict of equally long columns.
+    of texts (null ones arrive as "") into a dict of equally long lists or Arrow arrays.
     ``keep`` names the columns that pass through; ``added`` describes the new ones.
     """
     more = _parse_datatype_string(added)
@@ -54,7 +54,7 @@ def map_texts(
         fn = make()
         for batch in batches:
             made = fn([t or "" for t in batch.column(at).to_pylist()])
-            new = [pa.array(made[n], t) for n, t in types]
+            new = [made[n] if isinstance(made[n], pa.Array) else pa.array(made[n], t) for n, t in types]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *new], names=names)
 
     schema = StructType([*df.select(*keep).schema.fields, *more.fields])

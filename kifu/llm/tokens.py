@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 #: White space that every tokenizer's white-space class contains.
 WORDS = re.compile(r"[^ \t\n\r\x0b\x0c]+")
 #: Words whose ids one Python process remembers; beyond that it starts afresh.
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 1_000_000
 
 
 _KNOWN: dict[bytes, dict[str, bytes]] = {}
