@@ -11,6 +11,8 @@ from tokenizers import Tokenizer
 
 #: White space that every tokenizer's white-space class contains.
 WORDS = re.compile(r"[^ \t\n\r\x0b\x0c]+")
+#: A word of letters and the ASCII marks after it, which are tokens of their own; apostrophes may join the word.
+MARKED = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]+)")
 #: Words whose ids one Python process remembers; beyond that it starts afresh.
 CACHED_WORDS = 1_000_000
 
@@ -33,7 +35,8 @@ class Encoder:
     def __init__(self, definition: bytes) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_buffer(definition)
-        self.by_word = self._ids("a b") == self._ids("a") + self._ids("b")
+        self.by_word = self._ids("a b.") == self._ids("a") + self._ids("b") + self._ids(".")
+        self.any_case = self._ids("Ab C") == self._ids("ab c")
         self.known = _KNOWN.setdefault(hashlib.sha256(definition).digest(), {})
 
     def _ids(self, text: str) -> bytes:
@@ -49,6 +52,19 @@ class Encoder:
             cuts = (4 * np.searchsorted([a for a, _ in found.offsets], starts)).tolist()
             self.known.update(zip(part, [ids[a:b] for a, b in zip(cuts, cuts[1:])]))
 
+    def _learn_all(self, words: set[str]) -> None:
+        """Encodes words; those that differ in marks behind them or in ASCII case share the work."""
+        parts = {}
+        for word in words:
+            marked = MARKED.fullmatch(word)
+            core, marks = marked.groups() if marked else (word, "")
+            parts[word] = (core.lower() if self.any_case and core.isascii() else core, marks)
+        known = self.known
+        self._learn(list({p for both in parts.values() for p in both if p and p not in known}))
+        known[""] = b""
+        for word, (core, marks) in parts.items():
+            known[word] = known[core] + known[marks]
+
     def encode(self, text: str) -> bytes:
         if not self.by_word:
             return self._ids(text)
@@ -59,5 +75,5 @@ class Encoder:
         except KeyError:
             if len(known) > CACHED_WORDS:
                 known.clear()
-            self._learn(list({w for w in words if w not in known}))
+            self._learn_all({w for w in words if w not in known})
             return b"".join([known[w] for w in words])
