@@ -25,7 +25,7 @@ from kifu.llm.common import fold, saved, table
 #: Bytes in the longest context.
 DEPTH = 5
 #: Most n-grams in a model, which bounds what every task loads. A corpus with more gets shorter contexts.
-MODEL_GRAMS = 6_000_000
+MODEL_GRAMS = 4_000_000
 #: Words whose counts every task holds; other words meet theirs in a join.
 COMMON_WORDS = 1 << 18
 #: Added to each word count of the unigram model.
@@ -72,40 +72,40 @@ class ContextTree:
 
     ``grams[d]`` and ``counts[d]`` are the sorted codes of d context bytes and one
     more, and how often each occurs. A decision is coded as its context and the bits
-    of the byte read so far behind a leading one.
+    of the byte read so far behind a leading one. Decisions in the longest contexts,
+    by far the most, are not stored: their counts are differences of running totals.
     """
 
     def __init__(self, grams: list[np.ndarray], counts: list[np.ndarray]) -> None:
         self.depth = len(grams) - 1
-        nodes = [self._decisions(g, c) for g, c in zip(grams, counts)]
-        stop: list[np.ndarray] = []
-        below = None
-        for d in range(self.depth, -1, -1):
-            keys, n0, n1 = nodes[d]
-            own = _estimate(n0, n1)
-            if below is None:
-                weighted, share = own, np.ones(len(keys))
-            else:
-                child_keys, child = below
-                children = np.bincount(np.searchsorted(keys, self._shorter(child_keys, d)), child, len(keys))
-                weighted = np.logaddexp(own, children) - np.log(2)
-                share = np.exp(own - np.log(2) - weighted)
-            stop.insert(0, share)
-            below = keys, weighted
+        self.grams = grams[-1]
+        self.before = np.concatenate([[0], np.cumsum(counts[-1])])
         self.keys, self.ones = [], []
-        mixed, left = np.zeros(0), np.zeros(0)
-        for d, (keys, n0, n1) in enumerate(nodes):
-            own = (n1 + 0.5) / (n0 + n1 + 1)
-            if d:
-                up = np.searchsorted(self.keys[-1], self._shorter(keys, d - 1))
-                before, rest = mixed[up], left[up]
-            else:
-                before, rest = np.zeros(len(keys)), np.ones(len(keys))
+        stored = []
+        for g, c in zip(grams[:-1], counts[:-1]):
+            keys, n0, n1 = (np.concatenate(x) for x in zip(*self._decisions(g, c)))
+            order = np.argsort(keys)
+            stored.append((keys[order], n0[order], n1[order]))
+        below = ((keys, _estimate(n0, n1)) for keys, n0, n1 in self._decisions(grams[-1], counts[-1]))
+        stop: list[np.ndarray] = []
+        for d in range(self.depth - 1, -1, -1):
+            keys, n0, n1 = stored[d]
+            own, longer = _estimate(n0, n1), np.zeros(len(keys))
+            for child_keys, child in below:
+                longer += np.bincount(np.searchsorted(keys, self._shorter(child_keys, d)), child, len(keys))
+            weighted = np.logaddexp(own, longer) - np.log(2)
+            stop.insert(0, np.exp(own - np.log(2) - weighted))
+            below = [(keys, weighted)]
+        #: What shorter contexts add to a decision, and what is left to the longest.
+        self.mixed, self.left = np.zeros(1), np.ones(1)
+        for d, (keys, n0, n1) in enumerate(stored):
+            up = np.searchsorted(self.keys[-1], self._shorter(keys, d - 1)) if d else np.zeros(len(keys), np.int64)
+            own, mixed, left = (n1 + 0.5) / (n0 + n1 + 1), self.mixed[up], self.left[up]
             self.keys.append(keys)
-            self.ones.append((before + rest * own).astype(np.float32))
-            mixed, left = before + rest * stop[d] * own, rest * (1 - stop[d])
-        self.grams = grams[-1]
-        self.scores = self._bits(self.grams, range(self.depth, self.depth + 1)).astype(np.float32)
+            self.ones.append((mixed + left * own).astype(np.float32))
+            self.mixed, self.left = mixed + left * stop[d] * own, left * (1 - stop[d])
+        self.scores = np.concatenate([self._bits(self.grams[at : at + (1 << 18)]) for at in range(0, len(self.grams), 1 << 18)])
+        self.scores = self.scores.astype(np.float32)
 
     @staticmethod
     def _shorter(keys: np.ndarray, depth: int) -> np.ndarray:
@@ -113,36 +113,41 @@ class ContextTree:
         return keys & np.uint64((1 << (8 * depth + 8)) - 1)
 
     @staticmethod
-    def _decisions(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _decisions(grams: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(code, zeros, ones) of the decisions on each bit, the first bit last."""
         context, last = grams & ~np.uint64(255), grams & np.uint64(255)
-        found = []
-        for bit in range(7, -1, -1):
+        for bit in range(8):
             node = context | np.uint64(1 << (7 - bit)) | (last >> np.uint64(bit + 1))
             starts = np.flatnonzero(np.diff(node, prepend=node[:1] + np.uint64(1)))
-            one = (last >> np.uint64(bit)) & np.uint64(1)
             total = np.add.reduceat(counts, starts)
-            ones = np.add.reduceat(counts * one.astype(np.int64), starts)
-            found.append((node[starts], total - ones, ones))
-        keys, n0, n1 = (np.concatenate(x) for x in zip(*found))
-        order = np.argsort(keys)
-        return keys[order], n0[order].astype(float), n1[order].astype(float)
+            ones = np.add.reduceat(counts * ((last >> np.uint64(bit)) & np.uint64(1)).astype(np.int64), starts)
+            yield node[starts], (total - ones).astype(float), ones.astype(float)
 
-    def _bits(self, codes: np.ndarray, depths: range) -> np.ndarray:
+    def _bits(self, codes: np.ndarray) -> np.ndarray:
         """Log10 probability of the last byte of each code, decision by decision, each in its longest known context."""
         total = np.zeros(len(codes))
-        last = codes & np.uint64(255)
+        context, last = codes & ~np.uint64(255), codes & np.uint64(255)
         for bit in range(7, -1, -1):
-            node = (codes & ~np.uint64(255)) | np.uint64(1 << (7 - bit)) | (last >> np.uint64(bit + 1))
+            read = last >> np.uint64(bit + 1)
+            node = context | np.uint64(1 << (7 - bit)) | read
+            first = context + (read << np.uint64(bit + 1))
+            a, b, c = (self.before[np.searchsorted(self.grams, first + np.uint64(k << bit))] for k in range(3))
             ones = np.full(len(codes), 0.5)
-            open_ = np.arange(len(codes))
-            for d in reversed(depths):
-                key = self._shorter(node[open_], d)
-                at = np.minimum(np.searchsorted(self.keys[d], key), len(self.keys[d]) - 1)
-                known = self.keys[d][at] == key
-                ones[open_[known]] = self.ones[d][at[known]]
-                open_ = open_[~known]
-                if not len(open_):
+            known = c > a
+            if self.depth:
+                up = np.searchsorted(self.keys[-1], self._shorter(node[known], self.depth - 1))
+            else:
+                up = np.zeros(np.count_nonzero(known), np.int64)
+            ones[known] = self.mixed[up] + self.left[up] * ((c - b + 0.5) / (c - a + 1))[known]
+            rest = np.flatnonzero(~known)
+            for d in range(self.depth - 1, -1, -1):
+                if not len(rest):
                     break
+                key = self._shorter(node[rest], d)
+                at = np.minimum(np.searchsorted(self.keys[d], key), len(self.keys[d]) - 1)
+                found = self.keys[d][at] == key
+                ones[rest[found]] = self.ones[d][at[found]]
+                rest = rest[~found]
             total += np.log10(np.where((last >> np.uint64(bit)) & np.uint64(1), ones, 1 - ones))
         return total
 
@@ -159,7 +164,7 @@ class ContextTree:
             at = np.minimum(np.searchsorted(self.grams, near), len(self.grams) - 1)
             codes[a:b], known[a:b], found[a:b] = near, self.grams[at] == near, self.scores[at]
         new = np.flatnonzero(~known)
-        found[new] = self._bits(codes[new], range(self.depth + 1))
+        found[new] = self._bits(codes[new])
         return np.bincount(inside, found, len(texts))
 
 
@@ -219,8 +224,9 @@ def language_scores(docs: DataFrame, training: DataFrame, keep: list[str], text_
     tree = _tree(saved(counts.where("gram is not null").select("gram", "n"), "byte_grams"))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     below = total + ADDED * (distinct + 1)
-    common = {bytes(r["word"]): r["n"] for r in words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()}
-    shared = spark.sparkContext.broadcast((tree, {w: float(np.log10((n + ADDED) / below)) for w, n in common.items()}))
+    common = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
+    logs = np.log10((common["n"].to_numpy() + ADDED) / below).tolist()
+    shared = spark.sparkContext.broadcast((tree, dict(zip(common["word"].to_pylist(), logs))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, scores = shared.value
