@@ -243,7 +243,7 @@ def language_scores(docs: DataFrame, training: DataFrame, keep: list[str], text_
                     sums.append(sum(s for s in known if s is not None))
                     rare.append(other)
                 bits = tree.score(texts) if tree else [-8 * float(np.log10(2)) * len(t) for t in texts]
-                new = [pa.array(sizes, pa.int64()), pa.array(sums), pa.array(rare, pa.list_(pa.binary())), pa.array(bits, pa.float64())]
+                new = [pa.array(sizes, pa.int64()), pa.array(sums, pa.float64()), pa.array(rare, pa.list_(pa.binary())), pa.array(bits, pa.float64())]
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(keep) + 1], *new], names=names)
 
     names = [*keep, "__row", "n_tokens", "common", "rare", "score"]
