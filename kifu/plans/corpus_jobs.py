@@ -17,7 +17,7 @@ from kifu.functions.text import float32_text, tuple_line
 from kifu.operators import corpus, extract, sampling, stats
 from kifu.plans.game_log_jobs import read_game_table
 from kifu.sinks import new_run_dir, write_table
-from kifu.sources.tables import read_table, spread
+from kifu.sources.tables import read_table
 
 # Default sample: 1% of each corpus; seeds of the offline and streaming jobs.
 DEFAULT_FRACTION = 0.01
@@ -25,10 +25,10 @@ BATCH_SEED = 42
 STREAM_SEED = 69
 
 
-def read_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw-file table, spread over the cores before the CPU-heavy parse."""
+def read_listing(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    """The raw-file table, dealt to ``partitions`` tasks if given."""
     session.use_utc(spark)
-    return spread(read_table(spark, tables_dir, "sgf_files"))
+    return read_table(spark, tables_dir, "sgf_files", partitions)
 
 
 def read_corpus_directory(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +95,7 @@ def corpus_to_game_table(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Extract every kept file into the game table, partitioned by dataset."""
     parsed = parse_and_quarantine(spark, kept_files(spark, tables_dir), quarantine_dir)
     try:
-        run = write_table(extract.games_from_parsed(parsed), _out(spark, out_dir, "games"), "dataset_name")
+        run = write_table(extract.games_from_parsed(parsed), _out(spark, out_dir, "corpus_games"), "dataset_name")
     finally:
         parsed.unpersist()
     return read_game_table(spark, run)
@@ -112,7 +112,7 @@ def offline_length_report(spark: SparkSession, tables_dir: str, fraction: float
     parsed, games = _offline_games(spark, tables_dir, fraction, seed, quarantine_dir)
     try:
         report = stats.length_stats(games)
-        run = new_run_dir(_out(spark, out_dir, "length_report"))
+        run = new_run_dir(_out(spark, out_dir, "offline_length_report"))
         report.select(tuple_line(F.col("dataset_name"), F.col("stat"), F.col("value")).alias("value")) \
             .coalesce(1).write.text(run)
         result = spark.read.text(run)
@@ -127,7 +127,7 @@ def offline_win_share_report(spark: SparkSession, tables_dir: str, fraction: flo
     parsed, games = _offline_games(spark, tables_dir, fraction, seed, quarantine_dir)
     try:
         report = stats.win_shares(games)
-        run = new_run_dir(_out(spark, out_dir, "share_report"))
+        run = new_run_dir(_out(spark, out_dir, "offline_share_report"))
         report.select(
             tuple_line(F.col("dataset_name"), F.col("winner"), float32_text(F.col("share"))).alias("value")
         ).coalesce(1).write.text(run)

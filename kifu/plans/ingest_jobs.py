@@ -13,20 +13,19 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kifu import schema as S
 from kifu import session
 from kifu.functions import paths as P
 from kifu.operators import extract, ingest, stats
 from kifu.plans.game_log_jobs import read_game_table
-from kifu.sinks import write_table
+from kifu.sinks import latest_run, write_table
 from kifu.sources import archives as A
-from kifu.sources.tables import read_table, spread
+from kifu.sources.tables import read_table
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     session.use_utc(spark)
-    df = read_table(spark, tables_dir, name)
-    # Archives are opened one by one in Python: spread them over the cores.
-    return spread(df) if name == "sgf_archives" else df
+    return read_table(spark, tables_dir, name)
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -41,9 +40,15 @@ def archive_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.archive_file_names(archive_links(spark, tables_dir))
 
 
-def _pending(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _pending(spark: SparkSession, tables_dir: str, log: DataFrame | None = None) -> DataFrame:
     names = archive_file_names(spark, tables_dir)
-    return ingest.pending_archives(names, _read(spark, tables_dir, "ingested_archives"))
+    return ingest.pending_archives(names, log if log is not None else _read(spark, tables_dir, "ingested_archives"))
+
+
+def _newest_log(spark: SparkSession, tables_dir: str, log_dir: str) -> DataFrame:
+    """The log that the last ingest under ``log_dir`` wrote, or the table's before the first."""
+    run = latest_run(spark, log_dir)
+    return spark.read.schema(S.INGEST_LOG).parquet(run) if run else _read(spark, tables_dir, "ingested_archives")
 
 
 def pending_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,30 +110,36 @@ def archive_ingest(spark: SparkSession, tables_dir: str, kgs_root: str = P.KGS_R
 
     Writes the member files as a file table, reports pending archives not
     downloaded and fetched files that are not valid zips, and writes the
-    merged ingest log.  Returns the member rows written.
+    merged ingest log, in which a valid zip without files has no members.
+    Returns the member rows written.  Runs that share ``log_dir`` continue from
+    each other's log; without one, a run starts from the given table.
     """
+    log_dir = log_dir or session.fresh_work_path(spark, "tables", "ingest_log")
+    logged = _newest_log(spark, tables_dir, log_dir)
     run_time = _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
     archives = _read(spark, tables_dir, "sgf_archives")
-    fetched, missing = ingest.split_downloaded(_pending(spark, tables_dir), archives)
+    fetched, missing = ingest.split_downloaded(_pending(spark, tables_dir, logged), archives)
     write_table(missing.select("archive_name", "url"), _out(spark, None, "archives_not_downloaded"))
     todo = archives.join(
         fetched.select("archive_name"), ingest.downloaded_name(F.col("path")) == F.col("archive_name"), "left_semi"
     )
-    write_table(A.invalid_archives(todo), _out(spark, None, "invalid_archives"))
+    invalid = spark.read.parquet(write_table(A.invalid_archives(todo), _out(spark, None, "invalid_archives")))
     members = A.expand_archives(todo, kgs_root)
     run = write_table(members, _out(spark, out_dir, "archive_members"))
     written = spark.read.schema(members.schema).parquet(run)
-    expanded = written.groupBy("archive_name").agg(F.count(F.lit(1)).alias("members"))
-    log = ingest.merge_ingest_log(_read(spark, tables_dir, "ingested_archives"), expanded, F.lit(run_time))
-    write_table(log, _out(spark, log_dir, "ingest_log"))
+    counts = written.groupBy("archive_name").agg(F.count(F.lit(1)).alias("members"))
+    valid = todo.select("path").join(invalid.select("path"), "path", "left_anti")
+    expanded = (
+        valid.select(ingest.downloaded_name(F.col("path")).alias("archive_name")).distinct()
+        .join(counts, "archive_name", "full").select("archive_name", F.coalesce("members", F.lit(0)).alias("members"))
+    )
+    write_table(ingest.merge_ingest_log(logged, expanded, F.lit(run_time)), log_dir)
     return written
 
 
 def ingest_log_merge(spark: SparkSession, tables_dir: str, kgs_root: str = P.KGS_ROOT,
                      log_dir: str | None = None) -> DataFrame:
     """Run the ingest and return the merged ingest log it wrote."""
-    from kifu.sinks import latest_run
-
-    base = _out(spark, log_dir, "ingest_log")
+    base = log_dir or session.fresh_work_path(spark, "tables", "ingest_log")
     archive_ingest(spark, tables_dir, kgs_root, log_dir=base)
     return spark.read.parquet(latest_run(spark, base))

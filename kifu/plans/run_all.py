@@ -6,7 +6,7 @@ compare  hourly statistics beside the saved offline reports; refused when
          no offline report has been saved
 predict  running forecasts of the next hour's mean length and shares
 
-Returns one row per output with its row count.
+Returns one row per output with its row count. ``finish`` declares the stream ended.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def saved_baselines(spark: SparkSession, reports_dir: str) -> tuple[DataFrame, D
 
 
 def run_all_jobs(spark: SparkSession, tables_dir: str, stream: HourlyPipeline, fraction: float = 1.0,
-                 seed: int = corpus_jobs.BATCH_SEED, reports_dir: str | None = None,
+                 seed: int = corpus_jobs.BATCH_SEED, reports_dir: str | None = None, finish: bool = False,
                  steps=("offline", "analyze", "compare", "predict")) -> DataFrame:
     session.use_utc(spark)
     reports = reports_dir or session.work_path(spark, "reports")
@@ -43,18 +43,18 @@ def run_all_jobs(spark: SparkSession, tables_dir: str, stream: HourlyPipeline, f
         outputs += [("offline", "length_report", lengths.count()), ("offline", "share_report", shares.count())]
     if "analyze" in steps:
         outputs += [
-            ("analyze", "hourly_length_stats", stream.length_analysis().count()),
-            ("analyze", "hourly_win_shares", stream.win_share_analysis().count()),
+            ("analyze", "hourly_length_stats", stream.length_analysis(finish).count()),
+            ("analyze", "hourly_win_shares", stream.win_share_analysis(finish).count()),
         ]
     if "compare" in steps:
         length_base, share_base = saved_baselines(spark, reports)
         outputs += [
-            ("compare", "length_comparison", stream.length_comparison(length_base).count()),
-            ("compare", "share_comparison", stream.share_comparison(share_base).count()),
+            ("compare", "length_comparison", stream.length_comparison(length_base, finish).count()),
+            ("compare", "share_comparison", stream.share_comparison(share_base, finish).count()),
         ]
     if "predict" in steps:
         outputs += [
-            ("predict", "mean_forecast", stream.mean_forecast().count()),
-            ("predict", "share_forecast", stream.share_forecast().count()),
+            ("predict", "mean_forecast", stream.mean_forecast(finish).count()),
+            ("predict", "share_forecast", stream.share_forecast(finish).count()),
         ]
     return spark.createDataFrame(outputs, "step string, output string, rows bigint")

@@ -7,8 +7,6 @@ folder (``spark.checkpoint.dir``), never a machine-local temporary folder.
 
 from __future__ import annotations
 
-import functools
-import hashlib
 import os
 import uuid
 
@@ -59,21 +57,3 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
-
-
-@functools.lru_cache(maxsize=1)
-def code_fingerprint() -> str:
-    """A short hash of this library's source, to key derived state by code version.
-
-    Checkpoints and derived tables kept under the shared folder are only
-    reused by the same code; any change to the library starts them afresh.
-    """
-    root = os.path.dirname(os.path.abspath(__file__))
-    h = hashlib.sha1()
-    for folder, _, names in sorted(os.walk(root)):
-        for name in sorted(n for n in names if n.endswith(".py")):
-            path = os.path.join(folder, name)
-            h.update(os.path.relpath(path, root).encode())
-            with open(path, "rb") as f:
-                h.update(f.read())
-    return h.hexdigest()[:12]

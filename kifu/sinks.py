@@ -70,20 +70,17 @@ def write_table(df: DataFrame, base: str, partition_by: str | None = None) -> st
     return run
 
 
-def print_lines(rows: DataFrame, *cols: str, limit: int = 1000) -> None:
-    """Print a small result as tuple lines '(a,b,c)' on the console, in order."""
+def print_lines(rows: DataFrame, *cols: str) -> None:
+    """Print every row as a tuple line '(a,b,c)' on the console, in order, one partition at a time."""
     from pyspark.sql import functions as F
 
-    for r in rows.select(tuple_line(*[F.col(c) for c in cols]).alias("line")).limit(limit).toLocalIterator():
+    for r in rows.select(tuple_line(*[F.col(c) for c in cols]).alias("line")).toLocalIterator():
         print(r.line)
 
 
 def console_stream(stream: DataFrame, checkpoint: str, *cols: str):
-    """Print a stream's rows as tuple lines as they are emitted (Spark's console sink)."""
-    from pyspark.sql import functions as F
-
-    lines = stream.select(tuple_line(*[F.col(c) for c in cols]).alias("line"))
+    """Print every row of a stream as a tuple line as it is emitted."""
     return (
-        lines.writeStream.format("console").option("truncate", "false").outputMode("append")
+        stream.writeStream.foreachBatch(lambda batch, _: print_lines(batch, *cols)).outputMode("append")
         .option("checkpointLocation", checkpoint).start()
     )

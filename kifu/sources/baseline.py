@@ -12,17 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kifu.session import fresh_work_path
+
 EDGE_SPACE = r"^\s+|\s+$"
 TUPLE = r"^\(([^,]*),([^,]*),([^,]*)\)$"
 INTEGER = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# A validated baseline at most this long is inlined into the plan and
-# broadcast to every join; a longer one is kept as a checkpointed table and
-# joined by shuffle.
-INLINE_LIMIT = 10_000
-
-
 class BaselineError(ValueError):
     """The saved baseline is missing, empty, malformed or has repeated keys."""
 
@@ -44,7 +40,7 @@ def _parse(lines: DataFrame, key: str, value_pattern: str, value_type: str, valu
     )
 
 
-def _validate(parsed: DataFrame, key: str, what: str) -> int:
+def _validate(parsed: DataFrame, key: str, what: str) -> None:
     # One small aggregate: line count, malformed lines, repeated keys.
     per_key = parsed.groupBy("dataset_name", key).agg(
         F.count(F.lit(1)).alias("c"), F.count_if(~F.col("ok")).alias("bad")
@@ -60,32 +56,30 @@ def _validate(parsed: DataFrame, key: str, what: str) -> int:
         raise BaselineError(f"{summary['bad']} malformed line(s) in the saved {what} baseline")
     if summary["repeated"]:
         raise BaselineError(f"{summary['repeated']} repeated key(s) in the saved {what} baseline")
-    return int(summary["lines"])
 
 
-def _materialise(df: DataFrame, rows: int) -> DataFrame:
-    """Pin the validated baseline so every use (each micro-batch) sees the same rows.
+def _pinned(df: DataFrame) -> DataFrame:
+    """The validated baseline as a table, so that every use (each micro-batch) sees the same rows.
 
-    ``rows`` is the validated line count, so the inlined size is bounded.
+    Its files tell Spark how large it is, and so whether to broadcast it.
     """
-    if rows <= INLINE_LIMIT:
-        # Proven small: pin it in the plan and mark it for broadcast joins.
-        return F.broadcast(df.sparkSession.createDataFrame(df.collect(), df.schema))
-    return df.checkpoint(eager=True)
+    path = fresh_work_path(df.sparkSession, "baselines")
+    df.coalesce(1).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def parse_length_baseline(lines: DataFrame) -> DataFrame:
     """Lines '(dataset,stat,integer)' -> dataset_name, stat, value BIGINT."""
     parsed = _parse(lines, "stat", INTEGER, "long", "value")
-    rows = _validate(parsed, "stat", "length")
-    return _materialise(parsed.select("dataset_name", "stat", "value"), rows)
+    _validate(parsed, "stat", "length")
+    return _pinned(parsed.select("dataset_name", "stat", "value"))
 
 
 def parse_share_baseline(lines: DataFrame) -> DataFrame:
     """Lines '(dataset,winner,float)' -> dataset_name, winner, share FLOAT."""
     parsed = _parse(lines, "winner", DECIMAL, "float", "share")
-    rows = _validate(parsed, "winner", "win-share")
-    return _materialise(parsed.select("dataset_name", "winner", "share"), rows)
+    _validate(parsed, "winner", "win-share")
+    return _pinned(parsed.select("dataset_name", "winner", "share"))
 
 
 def report_lines(stat_lines: DataFrame, report: str) -> DataFrame:

@@ -24,19 +24,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One input table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """One input table, read with its declared schema.
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a bounded scan that arrives in fewer partitions than there are cores.
-
-    A Parquet row group is read by one task, so a table stored as a few large
-    row groups would be parsed by a few cores.  Large inputs already come in
-    many partitions and are left alone; only small ones pay the shuffle.
+    A Parquet row group is read by one task. Where a table has few large ones,
+    ``partitions`` deals its rows to more tasks before they are parsed.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return rows.repartition(partitions) if partitions else rows

@@ -2,12 +2,10 @@
 
 Stage one is the only stateful step: valid game records, united with the
 end-of-input control stream, get a 60 s event-time watermark and are folded
-per dataset and UTC hour (see ``hours``), so each hour is written once,
-when the watermark passes its end.  A row whose hour has already closed is
-dropped and counted.  Closed hours are appended to the *partials* table
-with a checkpoint.  For input whose event time never decreases between
-micro-batches (``in_order``), no row can be late, and stage one is Spark's
-window aggregation instead.
+per dataset and UTC hour by Spark's window aggregation, so each hour is
+written once, when the watermark passes its end.  A row whose hour has
+already closed is dropped; ``late_counts`` tells how many.  Closed hours are
+appended to the *partials* table with a checkpoint.
 
 Every hourly result is a second, cheap streaming query over the partials
 table: the long-format length statistics and win shares (to text sinks),
@@ -30,18 +28,23 @@ from kifu.functions.text import float32_text, tuple_line
 from kifu.operators import compare, hourly
 from kifu.streaming import end_of_input as EOI
 from kifu.streaming import forecast as SF
-from kifu.streaming import hours as H
-from kifu.streaming.runner import exclusive, run_available, shuffle_partitions
+from kifu.streaming.runner import current_watermark, exclusive, run_available, shuffle_partitions
 
-DELAY = "60 seconds"
+DELAY_SECONDS = 60
 # Hour folders of the text sinks, named so that they are never type-inferred.
 HOUR_DIR_FORMAT = "'h'yyyyMMddHH"
 TUPLE = r"^\((.*),([^,]*),([^,]*)\)$"
 
 
-def folder_key(path: str) -> str:
-    """Work-folder name of an input folder (and of this library's code)."""
-    return hashlib.sha1(f"{session.code_fingerprint()}|{path}".encode()).hexdigest()[:16]
+def folder_key(path: str, *settings: object) -> str:
+    """Work-folder name of an input folder read with the given settings."""
+    return hashlib.sha1(repr((path.rstrip("/"), *settings)).encode()).hexdigest()[:16]
+
+
+def content_key(rows: DataFrame) -> str:
+    """A short name for the rows of a small table, whatever their order."""
+    n, mixed = rows.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*rows.columns))).first()
+    return f"{n}-{(mixed or 0) & (2**64 - 1):016x}"
 
 
 class HourlyPipeline:
@@ -49,23 +52,24 @@ class HourlyPipeline:
 
     ``games`` builds the streaming DataFrame of game records (file_name,
     dataset_name, game_length, winner, event_time) from the input; it is
-    called each time a query starts.  All tables and checkpoints live under
-    ``work_dir``.
+    called each time a query starts.  ``delivered`` builds the same records
+    as a bounded table of all that has landed, to count late rows with.  All
+    tables and checkpoints live under ``work_dir``.
+
+    Each job processes what has arrived and leaves unfinished hours open.
+    With ``finish`` it also declares the input ended: every hour is closed,
+    and rows that land afterwards are late.
     """
 
     def __init__(self, spark: SparkSession, games: Callable[[], DataFrame], work_dir: str,
-                 delay: str = DELAY, state_partitions: int | None = None, in_order: bool = False):
-        """``in_order`` declares that event time never decreases from one
-        micro-batch to the next (files read in modification-time order, timed
-        by that modification time).  No row can then be late, and Spark's
-        built-in window aggregation, entirely in the JVM, gives the same hours
-        as the keyed state."""
+                 delivered: Callable[[], DataFrame], delay_seconds: int = DELAY_SECONDS,
+                 state_partitions: int | None = None):
         self.spark = spark
         self.games = games
+        self.delivered = delivered
         self.work = work_dir.rstrip("/")
-        self.delay = delay
+        self.delay_seconds = delay_seconds
         self.state_partitions = state_partitions
-        self.in_order = in_order
 
     # ---- paths
     def path(self, *parts: str) -> str:
@@ -75,20 +79,12 @@ class HourlyPipeline:
     def control(self) -> str:
         return self.path("control")
 
-    @property
-    def emitted_dir(self) -> str:
-        return self.path("tables", "closed_hours")
-
     @property
     def partials_dir(self) -> str:
         return self.path("tables", "partials")
 
     # ---- stage one
-    def emitted_stream(self) -> DataFrame:
-        games = EOI.with_end_of_input(self.games().select(*S.GAMES.fieldNames()), self.control)
-        return H.closing_hours(games.withWatermark("event_time", self.delay))
-
-    def run_partials(self, finish: bool = True) -> str:
+    def run_partials(self, finish: bool = False) -> str:
         """Aggregate all input available now; with ``finish`` also close every open hour."""
         session.use_utc(self.spark)
         ckpt = self.path("checkpoints", "partials")
@@ -100,32 +96,36 @@ class HourlyPipeline:
         return self.partials_dir
 
     def _run_partials_once(self, ckpt: str):
-        if self.in_order:
-            games = EOI.with_end_of_input(self.games().select(*S.GAMES.fieldNames()), self.control)
-            partials = hourly.hourly_partials(games.withWatermark("event_time", self.delay))
-            with shuffle_partitions(self.spark, self.state_partitions):
-                writer = partials.writeStream.format("parquet").outputMode("append").option("path", self.partials_dir)
-                run_available(writer, ckpt)
-            return
-        with shuffle_partitions(self.spark, self.state_partitions):
-            writer = self.emitted_stream().writeStream.format("parquet").outputMode("append") \
-                .option("path", self.emitted_dir)
+        games = EOI.with_end_of_input(self.games().select(*S.GAMES.fieldNames()), self.control)
+        partials = hourly.hourly_partials(games.withWatermark("event_time", f"{self.delay_seconds} seconds"))
+        with shuffle_partitions(self.spark, self.state_partitions), current_watermark(self.spark):
+            writer = partials.writeStream.format("parquet").outputMode("append").option("path", self.partials_dir)
             run_available(writer, ckpt)
-        # The partials table: a stateless projection of the closed hours.
-        writer = H.as_partials(self.spark.readStream.schema(H.EMITTED).parquet(self.emitted_dir)) \
-            .writeStream.format("parquet").outputMode("append").option("path", self.partials_dir)
-        run_available(writer, self.path("checkpoints", "partials_table"))
 
     def partials(self) -> DataFrame:
         """The partials table written so far (a bounded read of the sink)."""
         return self.spark.read.schema(S.HOURLY_PARTIALS).parquet(self.partials_dir)
 
     def late_counts(self) -> DataFrame:
-        """Rows dropped as late so far, per dataset and hour (none for in-order input)."""
-        if self.in_order:
-            return self.spark.createDataFrame(
-                [], "window_start timestamp, window_end timestamp, dataset_name string, dropped bigint")
-        return H.as_late_counts(self.spark.read.schema(H.EMITTED).parquet(self.emitted_dir))
+        """Per dataset and closed hour with late rows: how many were dropped.
+
+        These are the valid rows that have landed less those counted, so call it
+        after a run that has read all of them.
+        """
+        games = self.delivered()
+        landed = games.groupBy(F.window("event_time", hourly.WINDOW).alias("w"), "dataset_name").agg(
+            F.count(F.lit(1)).alias("landed")
+        )
+        if not EOI.has_data_files(self.spark, self.control):
+            last = games.agg(F.max("event_time") - F.expr(f"INTERVAL {self.delay_seconds} SECONDS")).first()[0]
+            landed = landed.where(F.col("w.end") <= F.lit(last))
+        landed = landed.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "dataset_name", "landed")
+        counted = self.partials().select("window_start", "dataset_name", "n")
+        dropped = F.col("landed") - F.coalesce("n", F.lit(0))
+        return (
+            landed.join(counted, ["window_start", "dataset_name"], "left").where(dropped > 0)
+            .select("window_start", "window_end", "dataset_name", dropped.alias("dropped"))
+        )
 
     # ---- stage two
     def closed_hours(self) -> DataFrame:
@@ -159,31 +159,31 @@ class HourlyPipeline:
             F.regexp_extract("value", TUPLE, 3).alias("_v"),
         )
 
-    def length_analysis(self, finish: bool = True) -> DataFrame:
+    def length_analysis(self, finish: bool = False) -> DataFrame:
         """Hourly count/max/mean/min lines in a text sink, read back as rows."""
         self.run_partials(finish)
         rows = self._text_lines("length_lines", hourly.partials_length_stats(self.closed_hours()), "stat",
                                 F.col("value"))
         return rows.withColumn("value", F.col("_v").cast("long")).drop("_v")
 
-    def win_share_analysis(self, finish: bool = True) -> DataFrame:
+    def win_share_analysis(self, finish: bool = False) -> DataFrame:
         """Hourly black/white/none share lines in a text sink, read back as rows."""
         self.run_partials(finish)
         rows = self._text_lines("share_lines", hourly.partials_win_shares(self.closed_hours()), "winner",
                                 float32_text(F.col("share")))
         return rows.withColumn("share", F.col("_v").cast("float")).drop("_v")
 
-    def length_comparison(self, baseline: DataFrame, finish: bool = True) -> DataFrame:
+    def length_comparison(self, baseline: DataFrame, finish: bool = False) -> DataFrame:
         self.run_partials(finish)
         df = compare.compare_lengths(hourly.partials_length_stats(self.closed_hours()), baseline)
-        return self.spark.read.parquet(self._run_downstream("length_comparison", df))
+        return self.spark.read.parquet(self._run_downstream(f"length_comparison-{content_key(baseline)}", df))
 
-    def share_comparison(self, baseline: DataFrame, finish: bool = True) -> DataFrame:
+    def share_comparison(self, baseline: DataFrame, finish: bool = False) -> DataFrame:
         self.run_partials(finish)
         df = compare.compare_shares(hourly.partials_win_shares(self.closed_hours()), baseline)
-        return self.spark.read.parquet(self._run_downstream("share_comparison", df))
+        return self.spark.read.parquet(self._run_downstream(f"share_comparison-{content_key(baseline)}", df))
 
-    def running_totals(self, finish: bool = True) -> DataFrame:
+    def running_totals(self, finish: bool = False) -> DataFrame:
         """Per dataset and closed hour: running totals and the forecasts made from them.
 
         The forecast sink is appended as hours close (keyed streaming state).
@@ -193,10 +193,10 @@ class HourlyPipeline:
             out = self._run_downstream("forecasts", SF.forecast_stream(self.closed_hours()))
         return self.spark.read.parquet(out)
 
-    def mean_forecast(self, finish: bool = True) -> DataFrame:
+    def mean_forecast(self, finish: bool = False) -> DataFrame:
         return self.running_totals(finish).select("dataset_name", "forecast_start", "predicted_mean")
 
-    def share_forecast(self, finish: bool = True) -> DataFrame:
+    def share_forecast(self, finish: bool = False) -> DataFrame:
         return self.running_totals(finish).select(
             "dataset_name", "forecast_start",
             F.inline(F.array(*[
@@ -204,10 +204,3 @@ class HourlyPipeline:
                 for o in ("black", "white", "none")
             ])),
         )
-
-
-def pipeline_for(spark: SparkSession, games: Callable[[], DataFrame], input_dir: str,
-                 state_partitions: int | None = None) -> HourlyPipeline:
-    """The pipeline of an input folder, under the shared checkpoint folder."""
-    return HourlyPipeline(spark, games, session.work_path(spark, "streams", folder_key(input_dir)),
-                          state_partitions=state_partitions)

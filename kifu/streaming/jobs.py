@@ -15,12 +15,14 @@ from kifu import schema as S
 from kifu import session
 from kifu.functions import paths as P
 from kifu.operators import corpus, extract
+from kifu.operators.hourly import hourly_partials
+from kifu.plans.corpus_jobs import read_corpus_directory
 from kifu.sources import game_log as G
-from kifu.streaming import hours as H
+from kifu.streaming import end_of_input as EOI
 from kifu.streaming import sources
 from kifu.streaming.end_of_input import with_end_of_input
-from kifu.streaming.hourly import DELAY, HourlyPipeline, folder_key, pipeline_for
-from kifu.streaming.runner import exclusive, run_available
+from kifu.streaming.hourly import DELAY_SECONDS, HourlyPipeline, content_key, folder_key
+from kifu.streaming.runner import current_watermark, exclusive, run_available, shuffle_partitions
 
 
 # ---- game log
@@ -31,9 +33,11 @@ def game_log_pipeline(spark: SparkSession, landing_dir: str, files_per_trigger:
     def games() -> DataFrame:
         return G.valid_games(sources.game_log_stream(spark, landing_dir, files_per_trigger))
 
-    if work_dir:
-        return HourlyPipeline(spark, games, work_dir, state_partitions=state_partitions)
-    return pipeline_for(spark, games, landing_dir, state_partitions)
+    def delivered() -> DataFrame:
+        return G.valid_games(spark.read.schema(S.GAME_LOG).parquet(landing_dir))
+
+    work = work_dir or session.work_path(spark, "streams", folder_key(landing_dir))
+    return HourlyPipeline(spark, games, work, delivered, state_partitions=state_partitions)
 
 
 def late_rows(pipeline: HourlyPipeline) -> DataFrame:
@@ -79,9 +83,6 @@ def union_corpora_counts(spark: SparkSession, landing_dir: str, work_dir: str |
     watermark; the united stream follows the smaller of the two (Spark's
     default multiple-watermark policy).
     """
-    from kifu.streaming import end_of_input as EOI
-    from kifu.streaming.runner import shuffle_partitions
-
     session.use_utc(spark)
     work = (work_dir or session.work_path(spark, "streams", folder_key(landing_dir) + "-union")).rstrip("/")
     ckpt, out = f"{work}/checkpoints/counts", f"{work}/tables/counts"
@@ -92,19 +93,18 @@ def union_corpora_counts(spark: SparkSession, landing_dir: str, work_dir: str |
             s = sources.game_log_stream(spark, landing_dir, files_per_trigger)
             s = s.where((F.col("dataset_name") == ds) & F.col("game_length").isNotNull() & (F.col("game_length") >= 0))
             s = with_end_of_input(s.select(*S.GAMES.fieldNames()), f"{work}/control-{ds}")
-            parts.append(s.withWatermark("event_time", DELAY))
+            parts.append(s.withWatermark("event_time", f"{DELAY_SECONDS} seconds"))
         united = parts[0]
         for p in parts[1:]:
             united = united.unionByName(p)
         # The united stream's watermark is the smaller of the two; hours close by it.
-        return H.closing_hours(united)
+        return hourly_partials(united).select("window_start", "window_end", "dataset_name", "n")
 
     def counts() -> DataFrame:
-        emitted = spark.read.schema(H.EMITTED).parquet(out)
-        return H.as_partials(emitted).select("window_start", "window_end", "dataset_name", "n")
+        return spark.read.schema("window_start timestamp, window_end timestamp, dataset_name string, n bigint").parquet(out)
 
     def run():
-        with shuffle_partitions(spark, state_partitions):
+        with shuffle_partitions(spark, state_partitions), current_watermark(spark):
             run_available(build().writeStream.format("parquet").outputMode("append").option("path", out), ckpt)
 
     with exclusive(ckpt):
@@ -169,8 +169,8 @@ def file_pipeline(spark: SparkSession, landing_dir: str, sample: DataFrame | Non
 
     ``landing_dir`` holds listing rows as Parquet files, or, with
     ``raw_files``, is a corpus folder whose '.sgf' files are read directly.
-    Files are read in modification-time order and timed by it, so no file is
-    late and the hours are closed by Spark's window aggregation in the JVM.
+    Files are read in modification-time order and timed by it; one that lands
+    after its hour has closed is dropped and shows in ``late_counts``.
     """
 
     if sample is not None:
@@ -184,9 +184,16 @@ def file_pipeline(spark: SparkSession, landing_dir: str, sample: DataFrame | Non
             listing = sources.file_listing_stream(spark, landing_dir, files_per_trigger)
         return file_games_stream(listing, kgs_root, gogod_root, sample=sample)
 
-    key = landing_dir if sample is None else landing_dir + "#sampled"
-    work = work_dir or session.work_path(spark, "streams", folder_key(key))
-    return HourlyPipeline(spark, games, work, state_partitions=state_partitions, in_order=True)
+    def delivered() -> DataFrame:
+        if raw_files:
+            listing = read_corpus_directory(spark, landing_dir)
+        else:
+            listing = spark.read.schema(S.FILES).parquet(landing_dir)
+        return file_games_stream(listing, kgs_root, gogod_root, sample=sample)
+
+    key = folder_key(landing_dir, kgs_root, gogod_root, raw_files, sample is not None and content_key(sample))
+    work = work_dir or session.work_path(spark, "streams", key)
+    return HourlyPipeline(spark, games, work, delivered, state_partitions=state_partitions)
 
 
 def stream_sample(listing: DataFrame, fraction: float, seed: int = 69,

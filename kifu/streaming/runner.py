@@ -40,6 +40,22 @@ def shuffle_partitions(spark: SparkSession, n: int | None):
         spark.conf.set(key, old)
 
 
+@contextmanager
+def current_watermark(spark: SparkSession):
+    """Make a query that starts inside the block drop late rows by its latest watermark.
+
+    Spark otherwise filters with the watermark of the batch before, which chained
+    stateful operators need; queries here hold one such operator each.
+    """
+    key = "spark.sql.streaming.statefulOperator.allowMultiple"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
     """Process everything available now (in rate-limited micro-batches), then stop."""
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)

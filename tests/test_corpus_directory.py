@@ -59,7 +59,7 @@ def test_raw_file_stream(spark):
         spark, f"file:{corpus_root}", files_per_trigger=2, work_dir=os.path.join(base, "work"),
         kgs_root=f"file:{corpus_root}/KGS/", gogod_root=f"file:{corpus_root}/GoGoD/", raw_files=True,
     )
-    got = {(r.window_start.hour, r.dataset_name, r.stat): r.value for r in pipe.length_analysis().collect()}
+    got = {(r.window_start.hour, r.dataset_name, r.stat): r.value for r in pipe.length_analysis(finish=True).collect()}
     assert got == {
         (0, "KGS", "count"): 2, (0, "KGS", "max"): 4, (0, "KGS", "mean"): 3, (0, "KGS", "min"): 2,
         (1, "GoGoD", "count"): 1, (1, "GoGoD", "max"): 1, (1, "GoGoD", "mean"): 1, (1, "GoGoD", "min"): 1,
@@ -86,6 +86,6 @@ def test_sampled_raw_file_stream(spark):
     sample = jobs.stream_sample(read_corpus_directory(spark, f"file:{corpus_root}"), 0.5, 69, kgs, gogod)
     pipe = jobs.file_pipeline(spark, f"file:{corpus_root}", sample=sample, files_per_trigger=4,
                               work_dir=os.path.join(base, "work"), kgs_root=kgs, gogod_root=gogod, raw_files=True)
-    counts = pipe.length_analysis().where(F.col("stat") == "count").groupBy("dataset_name").agg(F.sum("value")).collect()
+    counts = pipe.length_analysis(finish=True).where(F.col("stat") == "count").groupBy("dataset_name").agg(F.sum("value")).collect()
     assert {r[0]: r[1] for r in counts} == {"KGS": 5, "GoGoD": 3}
     assert jobs.stream_sample(read_corpus_directory(spark, f"file:{corpus_root}"), 1.0) is None

@@ -60,13 +60,13 @@ def _stats(df):
 def test_disorder_late_rows_and_flush(spark):
     landing, work = _landing(DISORDER)
     pipe = J.game_log_pipeline(spark, landing, work_dir=work, state_partitions=2)
-    stats = _stats(pipe.length_analysis())
+    stats = _stats(pipe.length_analysis(finish=True))
     assert (stats[(0, "count")], stats[(0, "mean")]) == (3, 83)
     assert (stats[(1, "count")], stats[(1, "mean")]) == (5, 202)
     assert (stats[(2, "count")], stats[(2, "mean")]) == (1, 7)
     late = J.late_rows(pipe).collect()
     assert [(r.window_start.hour, r.dropped, r.counted) for r in late] == [(0, 1, 3)]
-    forecasts = sorted((r.forecast_start.hour, r.predicted_mean) for r in pipe.mean_forecast().collect())
+    forecasts = sorted((r.forecast_start.hour, r.predicted_mean) for r in pipe.mean_forecast(finish=True).collect())
     assert forecasts == [(1, 83), (2, 157), (3, 141)]
 
 
@@ -76,7 +76,7 @@ def test_row_for_an_hour_closed_by_the_previous_batch_is_dropped(spark):
     batches = [b for i, b in enumerate(DISORDER) if i != 4]
     landing, work = _landing(batches)
     pipe = J.game_log_pipeline(spark, landing, work_dir=work, state_partitions=2)
-    stats = _stats(pipe.length_analysis())
+    stats = _stats(pipe.length_analysis(finish=True))
     assert stats[(0, "count")] == 3
     assert stats[(1, "count")] == 4
 
@@ -91,7 +91,7 @@ def test_restart_continues_without_repeats(spark):
         target = os.path.join(landing, f"{i + 3:04d}.parquet")
         os.link(os.path.join(rest, name), target)
         os.utime(target, (1_600_000_003 + i, 1_600_000_003 + i))
-    stats = _stats(pipe.length_analysis())
+    stats = _stats(pipe.length_analysis(finish=True))
     assert (stats[(0, "count")], stats[(1, "count")], stats[(2, "count")]) == (3, 5, 1)
 
 
