@@ -16,7 +16,7 @@ from kifu import session
 from kifu.functions.text import float32_text, tuple_line
 from kifu.operators import corpus, extract, sampling, stats
 from kifu.plans.game_log_jobs import read_game_table
-from kifu.sinks import new_run_dir, write_table
+from kifu.sinks import new_run_dir, write_table, write_text_report
 from kifu.sources.tables import read_table
 
 # Default sample: 1% of each corpus; seeds of the offline and streaming jobs.
@@ -137,6 +137,37 @@ def offline_win_share_report(spark: SparkSession, tables_dir: str, fraction: flo
     return _share_lines_to_rows(result)
 
 
+def offline_reports(spark: SparkSession, tables_dir: str, fraction: float = 1.0, seed: int = BATCH_SEED,
+                    reports_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
+    """Both offline reports from one parse of the corpus, each saved as sorted text.
+
+    Returns report ('lengths' or 'shares'), dataset_name, label, value and share.
+    """
+    reports = (reports_dir or session.work_path(spark, "tables", "offline_reports")).rstrip("/")
+    parsed, games = _offline_games(spark, tables_dir, fraction, seed, quarantine_dir)
+    try:
+        lengths = spark.read.text(write_text_report(
+            stats.length_stats(games), f"{reports}/length_report", "dataset_name", "stat", "value"))
+        shares = stats.win_shares(games).withColumn("share", float32_text(F.col("share")))
+        shares = spark.read.text(write_text_report(shares, f"{reports}/share_report", "dataset_name", "winner", "share"))
+    finally:
+        parsed.unpersist()
+    lengths = _length_lines_to_rows(lengths).select(
+        F.lit("lengths").alias("report"), "dataset_name", F.col("stat").alias("label"), "value",
+        F.lit(None).cast("float").alias("share"))
+    shares = _share_lines_to_rows(shares).select(
+        F.lit("shares").alias("report"), "dataset_name", F.col("winner").alias("label"),
+        F.lit(None).cast("long").alias("value"), "share")
+    return lengths.unionByName(shares).orderBy("report", "dataset_name", "label")
+
+
+def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw files whose bytes also lie under another path, with a content hash and the number of copies."""
+    files = read_listing(spark, tables_dir).select("path", F.sha2("content", 256).alias("content_hash"))
+    copies = files.groupBy("content_hash").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    return files.join(copies, "content_hash").select("path", "content_hash", "copies")
+
+
 def _length_lines_to_rows(text: DataFrame) -> DataFrame:
     from kifu.sources import baseline as B
 

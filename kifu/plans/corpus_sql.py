@@ -17,3 +17,8 @@ FROM (
   WHERE starts_with(path, 'file:/srv/go/data/GoGoD/') AND NOT contains(path, 'Non') AND ends_with(path, '.sgf')
 )
 """
+
+DUPLICATE_RECORDS = """
+SELECT path, sha256(content) AS content_hash, count(*) OVER (PARTITION BY content) AS copies
+FROM sgf_files QUALIFY copies > 1
+"""

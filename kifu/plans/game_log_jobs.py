@@ -153,3 +153,20 @@ def read_game_table(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(S.GAMES).option("basePath", path).parquet(path)
         .select(*[f.name for f in S.GAMES.fields])
     )
+
+
+def game_log_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset: records, those delivered more than once, exact repeats and later re-sends.
+
+    A record is a file name within a dataset. Equal rows are exact repeats of one
+    another; a record's further different rows are re-sends.
+    """
+    log = read_table(spark, tables_dir, "game_log")
+    rows = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("rows"))
+    records = rows.groupBy("dataset_name", "file_name").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("versions"))
+    return records.groupBy("dataset_name").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("rows") > 1).alias("redelivered"),
+        F.sum(F.col("rows") - F.col("versions")).alias("exact_repeats"),
+        F.sum(F.col("versions") - 1).alias("resends"),
+    )

@@ -149,3 +149,14 @@ WHERE dataset_name IS NULL OR game_length IS NULL OR game_length < 0
 """
 
 GAME_LOG_LOAD = VALID_GAMES
+
+GAME_LOG_RESENDS = """
+WITH r AS (
+  SELECT dataset_name, file_name, count(*) AS n,
+         count(DISTINCT (game_length, winner, event_time, received_at)) AS versions
+  FROM game_log GROUP BY ALL
+)
+SELECT dataset_name, count(*) AS records, count(*) FILTER (n > 1) AS redelivered,
+       sum(n - versions)::BIGINT AS exact_repeats, sum(versions - 1)::BIGINT AS resends
+FROM r GROUP BY ALL
+"""

@@ -38,9 +38,11 @@ def run_all_jobs(spark: SparkSession, tables_dir: str, stream: HourlyPipeline, f
     reports = reports_dir or session.work_path(spark, "reports")
     outputs: list[tuple[str, str, int]] = []
     if "offline" in steps:
-        lengths = corpus_jobs.offline_length_report(spark, tables_dir, fraction, seed, out_dir=f"{reports}/length_report")
-        shares = corpus_jobs.offline_win_share_report(spark, tables_dir, fraction, seed, out_dir=f"{reports}/share_report")
-        outputs += [("offline", "length_report", lengths.count()), ("offline", "share_report", shares.count())]
+        found = corpus_jobs.offline_reports(spark, tables_dir, fraction, seed, reports_dir=reports)
+        outputs += [
+            ("offline", "length_report", found.where("report = 'lengths'").count()),
+            ("offline", "share_report", found.where("report = 'shares'").count()),
+        ]
     if "analyze" in steps:
         outputs += [
             ("analyze", "hourly_length_stats", stream.length_analysis(finish).count()),

@@ -1,4 +1,4 @@
-from kifu.sinks import latest_run, print_lines, write_table, write_text_report
+from kifu.sinks import console_stream, latest_run, print_lines, write_table, write_text_report
 
 
 def test_print_lines(spark, capsys):
@@ -7,6 +7,18 @@ def test_print_lines(spark, capsys):
     assert capsys.readouterr().out.splitlines() == ["(KGS,count,3)", "(KGS,max,9)"]
 
 
+def test_every_row_is_printed(spark, tmp_path, capfd):
+    many = spark.range(1500).selectExpr("cast(id as string) a")
+    print_lines(many.orderBy("a"), "a")
+    assert len(capfd.readouterr().out.splitlines()) == 1500
+    spark.range(30).selectExpr("cast(id as string) a").coalesce(1).write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema("a string").parquet(f"{tmp_path}/in")
+    query = console_stream(stream, f"{tmp_path}/checkpoint", "a")
+    query.processAllAvailable()
+    query.stop()
+    assert sum(line.startswith("(") for line in capfd.readouterr().out.splitlines()) == 30
+
+
 def test_runs_are_versions_not_overwrites(spark, tmp_path):
     base = f"file:{tmp_path}/report"
     df = spark.createDataFrame([("GoGoD ", "mean", 5)], "d string, s string, v bigint")

@@ -95,6 +95,22 @@ def test_restart_continues_without_repeats(spark):
     assert (stats[(0, "count")], stats[(1, "count")], stats[(2, "count")]) == (3, 5, 1)
 
 
+def test_open_hours_take_later_rows_and_each_baseline_gives_its_own_rows(spark):
+    landing, work = _landing(DISORDER[:2])
+    pipe = J.game_log_pipeline(spark, landing, work_dir=work, state_partitions=2)
+    assert pipe.length_analysis().collect() == []
+    rest, _ = _landing([[(_at(1, 40), 7)], [(_at(2, 30), 8)], [(_at(2, 31), 8)]])
+    for i, name in enumerate(sorted(os.listdir(rest))):
+        target = os.path.join(landing, f"{i + 2:04d}.parquet")
+        os.link(os.path.join(rest, name), target)
+        os.utime(target, (1_600_000_002 + i, 1_600_000_002 + i))
+    stats = _stats(pipe.length_analysis())
+    assert (stats[(0, "count")], stats[(1, "count")]) == (2, 3)
+    for value in (10, 99):
+        baseline = spark.createDataFrame([("KGS", "count", value)], "dataset_name string, stat string, value bigint")
+        assert {r.batch_value for r in pipe.length_comparison(baseline).collect()} == {value}
+
+
 def _landing_two(batches):
     """Each batch: list of (dataset, event_time) rows, one file per batch."""
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
