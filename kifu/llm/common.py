@@ -35,27 +35,39 @@ def fold(id_col: str | Column, folds: int) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds
 
 
-def map_texts(
-    df: DataFrame, text_col: str, make: Callable[[], Callable[[list], dict]], keep: list[str], added: str
+def map_column(
+    df: DataFrame, col: str, make: Callable[[], Callable[[pa.Array], dict]], keep: list[str], added: str
 ) -> DataFrame:
-    """Adds columns that a function makes from the texts of each Arrow batch.
+    """Adds columns that a function makes from one column of each Arrow batch.
 
-    ``make`` runs once in each task and returns the function, which turns a list
-    of texts (null ones arrive as "") into a dict of equally long lists or Arrow arrays.
-    ``keep`` names the columns that pass through; ``added`` describes the new ones.
+    ``make`` runs once in each task and returns the function, which turns the Arrow
+    array into a dict of equally long lists or Arrow arrays. ``keep`` names the
+    columns that pass through; ``added`` describes the new ones.
     """
     more = _parse_datatype_string(added)
     types = [(f.name, f.type) for f in to_arrow_schema(more)]
     names = [*keep, *(n for n, _ in types)]
-    columns = df.select(*keep, *([] if text_col in keep else [text_col]))
-    at = keep.index(text_col) if text_col in keep else len(keep)
+    columns = df.select(*keep, *([] if col in keep else [col]))
+    at = keep.index(col) if col in keep else len(keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fn = make()
         for batch in batches:
-            made = fn([t or "" for t in batch.column(at).to_pylist()])
+            made = fn(batch.column(at))
             new = [made[n] if isinstance(made[n], pa.Array) else pa.array(made[n], t) for n, t in types]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *new], names=names)
 
     schema = StructType([*df.select(*keep).schema.fields, *more.fields])
     return columns.mapInArrow(run, schema)
+
+
+def map_texts(
+    df: DataFrame, text_col: str, make: Callable[[], Callable[[list], dict]], keep: list[str], added: str
+) -> DataFrame:
+    """:func:`map_column` for a function of a list of texts, in which null ones are ""."""
+
+    def make_for_column():
+        fn = make()
+        return lambda column: fn([t or "" for t in column.to_pylist()])
+
+    return map_column(df, text_col, make_for_column, keep, added)

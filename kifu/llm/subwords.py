@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import sentencepiece_model_pb2 as spm
 
-from kifu.llm.common import map_texts, table
+from kifu.llm.common import map_column, map_texts, table
 from kifu.llm.tokens import tokenizer_file
 
 SPACE = "▁"
 #: A piece or a line feed never continues after these, so each match is encoded by itself.
 WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 #: The lattice state after characters that no piece covers; any piece may follow.
 FREE = -1
@@ -42,11 +42,6 @@ class Transducer:
         pieces = [(p.piece, p.score, p.type) for p in proto.pieces]
         self.bytes = {int(p[3:5], 16): i for i, (p, _, kind) in enumerate(pieces) if kind == BYTE}
         self.ids = {p: i for i, (p, _, kind) in enumerate(pieces) if kind == NORMAL}
-        self.surface = [
-            b"" if kind == CONTROL else proto.trainer_spec.unk_surface.encode() if kind == UNKNOWN
-            else bytes([int(p[3:5], 16)]) if kind == BYTE else p.replace(SPACE, " ").encode()
-            for p, _, kind in pieces
-        ]
         if any("\n" in p or SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("pieces of this model reach across words")
         self.text = [p for p, _, _ in pieces]
@@ -164,6 +159,19 @@ class Transducer:
                     known[w] = self._word(w)
             return b"".join([known[w] for w in words])
 
+
+class Decoder:
+    """The output side of a model: the bytes that each of its pieces stands for."""
+
+    def __init__(self, model: bytes) -> None:
+        proto = spm.ModelProto.FromString(model)
+        self.prefix = proto.normalizer_spec.add_dummy_prefix
+        self.surface = [
+            b"" if p.type == CONTROL else proto.trainer_spec.unk_surface.encode() if p.type == UNKNOWN
+            else bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else p.piece.replace(SPACE, " ").encode()
+            for p in proto.pieces
+        ]
+
     def decode(self, ids: list[int]) -> str:
         text = b"".join([self.surface[i] for i in ids]).decode("utf-8", "replace")
         return text[1:] if self.prefix and text[:1] == " " else text
@@ -180,22 +188,28 @@ def _compiled(model: bytes) -> Transducer:
     return _COMPILED[key]
 
 
-def encode_texts(docs: DataFrame, model: bytes, keep: list[str], text_col: str = "text") -> DataFrame:
-    """Adds ``token_ids`` to the ``keep`` columns of every row; null and empty texts have none."""
+def encode_texts(docs: DataFrame, model: bytes, keep: list[str], text_col: str = "text", decoded: bool = False) -> DataFrame:
+    """Adds ``token_ids`` to the ``keep`` columns of every row; null and empty texts have none.
+
+    With ``decoded``, the same pass also adds the text that the ids decode to.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
-        transducer = _compiled(shared.value)
+        transducer, decoder = _compiled(shared.value), Decoder(shared.value)
 
         def run(texts: list[str]) -> dict:
             found = [transducer.encode(t) for t in texts]
             ends = np.cumsum([0] + [len(f) // 4 for f in found]).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(found), "<i4"))
-            return {"token_ids": pa.ListArray.from_arrays(pa.array(ends), values)}
+            made = {"token_ids": pa.ListArray.from_arrays(pa.array(ends), values)}
+            if decoded:
+                made["decoded"] = [decoder.decode(np.frombuffer(f, "<i4").tolist()) for f in found]
+            return made
 
         return run
 
-    return map_texts(docs, text_col, make, keep, "token_ids array<int>")
+    return map_texts(docs, text_col, make, keep, "token_ids array<int>" + ", decoded string" * decoded)
 
 
 def decode_ids(rows: DataFrame, model: bytes, keep: list[str], ids_col: str = "token_ids") -> DataFrame:
@@ -203,15 +217,15 @@ def decode_ids(rows: DataFrame, model: bytes, keep: list[str], ids_col: str = "t
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def make():
-        transducer = _compiled(shared.value)
-        return lambda ids: {"decoded": [transducer.decode(i) for i in ids]}
+        decoder = Decoder(shared.value)
+        # One row at a time: a batch of ids as Python numbers takes many times the memory of its texts.
+        return lambda rows: {"decoded": [decoder.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in rows]}
 
-    return map_texts(rows, ids_col, make, keep, "decoded string")
+    return map_column(rows, ids_col, make, keep, "decoded string")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The subword ids of every document and the text they decode to."""
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
         model = f.read()
-    encoded = encode_texts(table(spark, tables_dir, "documents"), model, ["doc_id"])
-    return decode_ids(encoded, model, ["doc_id", "token_ids"])
+    return encode_texts(table(spark, tables_dir, "documents"), model, ["doc_id"], decoded=True)

@@ -71,6 +71,7 @@ def test_subwords_match_the_library(spark):
     texts = [*ODD_TEXTS, " " * 40 + "x", "▁ ▁▁a", "def f(x):\n        return  x**2"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = subwords.decode_ids(subwords.encode_texts(docs, model, ["doc_id"]), model, ["doc_id", "token_ids"]).collect()
+    assert sorted(rows) == sorted(subwords.encode_texts(docs, model, ["doc_id"], decoded=True).collect())
     for row in rows:
         ids = library.encode(texts[row["doc_id"]] or "")
         assert (row["token_ids"], row["decoded"]) == (ids, library.decode(ids))
