@@ -27,11 +27,13 @@ LEADING_NOISE = r"^(?:\u00ef\u00bb\u00bf)?\s*"
 # One token: a structural character, or a property identifier that is
 # followed by its bracketed values.  Group 1 is the structural character or
 # the identifier; group 2 (captured by look-ahead, so the value is still read
-# with its escapes) is the first character of the property's first value.
-TOKEN = (
+# with its escapes) is the part of the property's first value that is asked for.
+_TOKEN = (
     r"(?s)([();]|[A-Za-z]++(?=\s*+\[))"
-    r"(?:(?<=[A-Za-z])\s*+\[(?=([^\]]?))(?:[^\]\\]++|\\.)*+\]\s*+(?:\[(?:[^\]\\]++|\\.)*+\]\s*+)*+)?"
+    r"(?:(?<=[A-Za-z])\s*+\[(?=(%s))(?:[^\]\\]++|\\.)*+\]\s*+(?:\[(?:[^\]\\]++|\\.)*+\]\s*+)*+)?"
 )
+TOKEN = _TOKEN % r"[^\]]?"
+TOKEN_WITH_VALUE = _TOKEN % r"(?:[^\]\\]++|\\.)*+"
 
 # One complete bracketed value.
 VALUE = r"(?s)\[(?:[^\]\\]++|\\.)*+\]"
@@ -55,6 +57,22 @@ def token_first_chars(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN), 2)
 
 
+def token_values(text: Column) -> Column:
+    """Per token, its first value as written ('' for structure)."""
+    return F.regexp_extract_all(text, F.lit(TOKEN_WITH_VALUE), 2)
+
+
+def main_value(main: Column, values: Column, name: str) -> Column:
+    """The first value of the first main-line property ``name``, without escaping backslashes; null if it has none."""
+    at = F.array_position(main, name)
+    return F.regexp_replace(F.when(at > 0, F.element_at(values, at.cast("int"))), r"(?s)\\(.)", "$1")
+
+
+def own_charset(text: Column, content: Column) -> Column:
+    """Text cut from a record, read as UTF-8 if the whole file is valid UTF-8."""
+    return F.when(F.is_valid_utf8(content.cast("string")), F.encode(text, RECORD_CHARSET).cast("string")).otherwise(text)
+
+
 def main_line(names: Column) -> Column:
     """Token names of the first game tree's main line (before the first ')')."""
     close = F.array_position(names, ")")
@@ -68,9 +86,12 @@ def move_count(main: Column) -> Column:
 
 
 def result_winner(main: Column, first_chars: Column) -> Column:
-    """black/white/none from the first character of the first main-line RE value."""
+    """black/white/none from the first character of the first main-line RE value.
+
+    ``first_chars`` holds the first characters of each token's value, or more of it.
+    """
     at = F.array_position(main, "RE")
-    first = F.lower(F.when(at > 0, F.element_at(first_chars, at.cast("int"))))
+    first = F.lower(F.substring(F.when(at > 0, F.element_at(first_chars, at.cast("int"))), 1, 1))
     return (
         F.when(first == "b", F.lit("black"))
         .when(first == "w", F.lit("white"))

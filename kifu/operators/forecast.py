@@ -11,10 +11,11 @@ there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kifu.operators.stats import share
+from kifu.sources.game_log import OUTCOMES
 
 # Datasets that are forecast.
 FORECAST_DATASETS = ("KGS", "GoGoD")
@@ -56,6 +57,27 @@ def forecast_mean(partials: DataFrame, datasets=FORECAST_DATASETS) -> DataFrame:
     return mean_forecast_from_totals(running_totals(partials, datasets))
 
 
+def judged_forecasts(partials: DataFrame, datasets=FORECAST_DATASETS) -> DataFrame:
+    """Each forecast beside what its hour then brought; hours without games judge nothing.
+
+    ``stat`` is 'mean', 'black', 'white' or 'none'. Both sides have one row per
+    dataset and hour, so the join is small however many games there are.
+    """
+    def values(mean: str, total: str, prefix: str = "") -> Column:
+        shares = [share(F.col(f"{prefix}{o}"), F.col(total)).cast("double") for o in OUTCOMES]
+        return F.array(F.expr(f"{mean} div {total}").cast("double"), *shares)
+
+    forecasts = running_totals(partials, datasets).select(
+        "dataset_name", "forecast_start", values("total_length_sum", "total_n", "total_").alias("predicted"))
+    observed = partials.select(
+        "dataset_name", F.col("window_start").alias("forecast_start"), values("length_sum", "n").alias("observed"))
+    stats = F.array(*[F.lit(s) for s in ("mean", *OUTCOMES)])
+    return forecasts.join(observed, ["dataset_name", "forecast_start"]).select(
+        "dataset_name", "forecast_start", F.inline(F.arrays_zip(stats.alias("stat"), "predicted", "observed")),
+    ).toDF("dataset_name", "forecast_start", "stat", "predicted", "observed").withColumn(
+        "error", F.abs(F.col("predicted") - F.col("observed")))
+
+
 def forecast_shares(partials: DataFrame, datasets=FORECAST_DATASETS) -> DataFrame:
     """Per dataset and closed hour: predicted black/white/none shares."""
     return share_forecast_from_totals(running_totals(partials, datasets))

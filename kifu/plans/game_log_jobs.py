@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from kifu import schema as S
 from kifu import session
 from kifu.functions.text import TIME_FORMAT, tuple_line
 from kifu.operators import compare, forecast, hourly, reports, stats
-from kifu.sinks import write_table, write_text_report
+from kifu.sinks import latest_run, write_table, write_text_report
 from kifu.sources import baseline as B
 from kifu.sources import game_log as G
 from kifu.sources.tables import read_table
@@ -119,6 +121,11 @@ def share_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each forecast mean length and share beside what the forecast hour then brought."""
+    return forecast.judged_forecasts(hourly_partials(spark, tables_dir))
+
+
 def game_log_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every invalid delivered row, with its reason, to the quarantine table."""
     session.use_utc(spark)
@@ -141,18 +148,35 @@ def game_log_load(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return read_game_table(spark, run)
 
 
-def read_game_table(spark: SparkSession, path: str) -> DataFrame:
+def merge_game_log(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
+                   quarantine_dir: str | None = None) -> DataFrame:
+    """Merge deliveries into the game table, so that each record stands once, in its latest valid version.
+
+    Runs that share ``table_dir`` continue from each other's table, and merging the
+    same deliveries again changes nothing. Without one, a run starts a new table.
+    Invalid rows go to quarantine and replace nothing.
+    """
+    session.use_utc(spark)
+    table_dir = table_dir or session.fresh_work_path(spark, "tables", "current_games")
+    log = read_table(spark, tables_dir, "game_log")
+    write_table(G.rejected_rows(log), _out(spark, quarantine_dir, "game_log_quarantine"))
+    rows = G.valid_games(log, "received_at")
+    current = latest_run(spark, table_dir)
+    if current:
+        rows = rows.unionByName(read_game_table(spark, current, S.GAME_LOG))
+    run = write_table(G.latest_versions(rows), table_dir, partition_by="dataset_name")
+    return read_game_table(spark, run, S.GAME_LOG)
+
+
+def read_game_table(spark: SparkSession, path: str, schema: StructType = S.GAMES) -> DataFrame:
     """A game table written partitioned by dataset_name, read back exactly.
 
     Partition values are read as strings and never type-inferred, so names
-    such as 'GoGoD ' keep their spaces.
+    such as 'GoGoD ' keep their spaces.  A game always has a dataset name, so
+    the folder that Spark makes for null holds the games whose name is empty.
     """
-    from kifu import schema as S
-
-    return (
-        spark.read.schema(S.GAMES).option("basePath", path).parquet(path)
-        .select(*[f.name for f in S.GAMES.fields])
-    )
+    table = spark.read.schema(schema).option("basePath", path).parquet(path)
+    return table.withColumn("dataset_name", F.coalesce("dataset_name", F.lit(""))).select(*schema.names)
 
 
 def game_log_resends(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -160,3 +160,28 @@ SELECT dataset_name, count(*) AS records, count(*) FILTER (n > 1) AS redelivered
        sum(n - versions)::BIGINT AS exact_repeats, sum(versions - 1)::BIGINT AS resends
 FROM r GROUP BY ALL
 """
+
+CURRENT_GAMES = """
+SELECT file_name, dataset_name, game_length, CASE WHEN winner IN ('black', 'white') THEN winner ELSE 'none' END AS winner,
+       event_time, received_at
+FROM game_log
+WHERE dataset_name IS NOT NULL AND game_length >= 0
+QUALIFY row_number() OVER (
+  PARTITION BY file_name
+  ORDER BY received_at DESC, event_time DESC, game_length DESC, dataset_name DESC,
+           CASE WHEN winner IN ('black', 'white') THEN winner ELSE 'none' END DESC) = 1
+"""
+
+FORECAST_BACKTEST = f"""
+WITH f AS (
+  SELECT dataset_name, forecast_start, 'mean' AS stat, predicted_mean::DOUBLE AS predicted FROM ({FORECAST_MEAN})
+  UNION ALL
+  SELECT dataset_name, forecast_start, winner, predicted_share::DOUBLE FROM ({FORECAST_SHARES})
+), o AS (
+  SELECT dataset_name, window_start AS forecast_start, stat, value::DOUBLE AS observed FROM ({HOURLY_LENGTH_STATS}) WHERE stat = 'mean'
+  UNION ALL
+  SELECT dataset_name, window_start, winner, share::DOUBLE FROM ({HOURLY_WIN_SHARES})
+)
+SELECT dataset_name, forecast_start, stat, predicted, observed, abs(predicted - observed) AS error
+FROM f JOIN o USING (dataset_name, forecast_start, stat)
+"""

@@ -12,6 +12,7 @@ Returns one row per output with its row count. ``finish`` declares the stream en
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kifu import session
 from kifu.plans import corpus_jobs
@@ -31,6 +32,28 @@ def saved_baselines(spark: SparkSession, reports_dir: str) -> tuple[DataFrame, D
     return B.parse_length_baseline(found[0]), B.parse_share_baseline(found[1])
 
 
+def compare_with_offline(spark: SparkSession, tables_dir: str, stream: HourlyPipeline, reports_dir: str | None = None,
+                         finish: bool = False) -> DataFrame:
+    """Runs the offline job, then sets each hour of the stream beside the reports just saved.
+
+    One row per hourly statistic that the reports hold: ``report`` is 'lengths' or 'shares'.
+    """
+    session.use_utc(spark)
+    reports = reports_dir or session.fresh_work_path(spark, "reports")
+    corpus_jobs.offline_reports(spark, tables_dir, reports_dir=reports)
+    length_base, share_base = saved_baselines(spark, reports)
+
+    def rows(found: DataFrame, report: str, label: str, value: str, batch: str) -> DataFrame:
+        stream_value, batch_value = F.col(value).cast("double"), F.col(batch).cast("double")
+        return found.select(
+            "window_start", "window_end", "dataset_name", F.lit(report).alias("report"), F.col(label).alias("label"),
+            stream_value.alias("stream_value"), batch_value.alias("batch_value"), F.abs(stream_value - batch_value).alias("diff"),
+        )
+
+    return rows(stream.length_comparison(length_base, finish), "lengths", "stat", "stream_value", "batch_value").unionByName(
+        rows(stream.share_comparison(share_base, finish), "shares", "winner", "stream_share", "batch_share"))
+
+
 def run_all_jobs(spark: SparkSession, tables_dir: str, stream: HourlyPipeline, fraction: float = 1.0,
                  seed: int = corpus_jobs.BATCH_SEED, reports_dir: str | None = None, finish: bool = False,
                  steps=("offline", "analyze", "compare", "predict")) -> DataFrame:

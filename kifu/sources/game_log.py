@@ -34,13 +34,25 @@ def outcome(winner: Column) -> Column:
     return F.when(winner.isin("black", "white"), winner).otherwise(F.lit("none"))
 
 
-def valid_games(log: DataFrame) -> DataFrame:
-    """The game table rows of a game log: valid rows, outcomes normalised."""
+def valid_games(log: DataFrame, *keep: str) -> DataFrame:
+    """The game table rows of a game log: valid rows, outcomes normalised; ``keep`` names further columns."""
     return log.where(is_valid()).select(
-        "file_name", "dataset_name", "game_length", outcome(F.col("winner")).alias("winner"), "event_time"
+        "file_name", "dataset_name", "game_length", outcome(F.col("winner")).alias("winner"), "event_time", *keep
     )
 
 
+def latest_versions(deliveries: DataFrame) -> DataFrame:
+    """One row per file name: its latest delivery.
+
+    Deliveries received at the same time are told apart by event time, length,
+    dataset and outcome, so the choice never depends on the order of rows. The
+    maximum is taken in each task first, so a record sent very often costs little.
+    """
+    order = ("received_at", "event_time", "game_length", "dataset_name", "winner")
+    latest = deliveries.groupBy("file_name").agg(F.max(F.struct(*order)).alias("latest"))
+    return latest.select("file_name", *[F.col(f"latest.{c}") for c in (*GAME_COLUMNS[1:], "received_at")])
+
+
 def rejected_rows(log: DataFrame) -> DataFrame:
     """Every invalid delivered row, unchanged, with the reason it is rejected."""
     return log.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
