@@ -4,7 +4,8 @@ A byte is eight binary decisions, each made in the context of the bytes before i
 Every context from none to ``DEPTH`` bytes keeps a Krichevsky-Trofimov estimate of
 each decision, and context-tree weighting mixes them by how well each explains the
 corpus. Training gathers byte n-gram counts from all training documents; the
-estimates and weights follow from the counts in closed form.
+estimates and weights follow from the counts in closed form. The tree is weighed
+and asked branch by branch, so no process holds all of it.
 
 Texts are read as their words in lower case (ASCII only), a space after each and a
 line feed at the end, so both models predict the same tokens.
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,13 @@ from kifu.llm.common import fold, saved, table
 
 #: Bytes in the longest context.
 DEPTH = 5
-#: Most n-grams in a model, which bounds what every task loads. A corpus with more gets shorter contexts.
-MODEL_GRAMS = 4_000_000
+#: Contexts of fewer bytes form the trunk, which every task loads: at most 256 ** TRUNK n-grams, whatever the corpus.
+#: Those that end in the same TRUNK bytes form a branch, and each part of the model holds some whole branches.
+TRUNK = 3
+#: N-grams of a part, roughly, and the factor that spreads branches over parts.
+PART_GRAMS, SPREAD = 1 << 19, 2654435761
+#: Text that is scored at once, roughly.
+CHUNK_BYTES = 1 << 24
 #: Words whose counts every task holds; other words meet theirs in a join.
 COMMON_WORDS = 1 << 18
 #: Added to each word count of the unigram model.
@@ -67,106 +74,109 @@ def _estimate(n0: np.ndarray, n1: np.ndarray) -> np.ndarray:
     return _log_gamma(n0 + 0.5) + _log_gamma(n1 + 0.5) - _log_gamma(n0 + n1 + 1.0) - np.log(np.pi)
 
 
+def _shorter(keys: np.ndarray, depth: int) -> np.ndarray:
+    """N-gram or decision codes with only the last ``depth`` context bytes."""
+    return keys & np.uint64((1 << (8 * depth + 8)) - 1)
+
+
+def _decisions(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted codes, zeros and ones of the decisions on all bits of sorted n-grams."""
+    context, last = grams & ~np.uint64(255), grams & np.uint64(255)
+    found = []
+    for bit in range(8):
+        node = context | np.uint64(1 << (7 - bit)) | (last >> np.uint64(bit + 1))
+        starts = np.flatnonzero(np.diff(node, prepend=node[:1] + np.uint64(1)))
+        total = np.add.reduceat(counts, starts) if len(starts) else counts
+        ones = counts * ((last >> np.uint64(bit)) & np.uint64(1)).astype(np.int64)
+        ones = np.add.reduceat(ones, starts) if len(starts) else ones
+        found.append((node[starts], (total - ones).astype(float), ones.astype(float)))
+    keys, zeros, ones = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(keys)
+    return keys[order], zeros[order], ones[order]
+
+
+def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of the values of each."""
+    distinct, at = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(at, values, len(distinct)).astype(values.dtype)
+
+
+def levels(grams: np.ndarray, counts: np.ndarray, first: int, last: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The n-grams with ``first`` to ``last`` context bytes, and their counts, from those with ``last``."""
+    found = [_summed(grams, counts)]
+    for depth in range(last - 1, first - 1, -1):
+        found.insert(0, _summed(_shorter(found[0][0], depth), found[0][1]))
+    return [g for g, _ in found], [n for _, n in found]
+
+
+def weigh(
+    grams: list[np.ndarray], counts: list[np.ndarray], first: int = 0, longer: tuple[np.ndarray, np.ndarray] | None = None
+) -> tuple[list[tuple[np.ndarray, np.ndarray, np.ndarray]], tuple[np.ndarray, np.ndarray]]:
+    """Weighs the decisions in contexts of ``first`` bytes and more against those in longer ones.
+
+    Returns, for each length, the decisions' codes, estimates of a one, and the share
+    that the mixture gives to this length rather than to longer ones; then what the
+    next shorter contexts need as ``longer``: their codes and log probabilities to add up.
+    """
+    found = []
+    for depth in range(first + len(grams) - 1, first - 1, -1):
+        keys, n0, n1 = _decisions(grams[depth - first], counts[depth - first])
+        own = weighted = _estimate(n0, n1)
+        stop = np.ones(len(keys))
+        if longer:
+            below = np.bincount(np.searchsorted(keys, longer[0]), longer[1], len(keys))
+            weighted = np.logaddexp(own, below) - np.log(2)
+            stop = np.exp(own - np.log(2) - weighted)
+        found.insert(0, (keys, (n1 + 0.5) / (n0 + n1 + 1), stop))
+        longer = _shorter(keys, depth - 1), weighted
+    return found, longer
+
+
 class ContextTree:
     """The mixed predictions of all decisions that the counts contain.
 
     ``grams[d]`` and ``counts[d]`` are the sorted codes of d context bytes and one
     more, and how often each occurs. A decision is coded as its context and the bits
-    of the byte read so far behind a leading one. Decisions in the longest contexts,
-    by far the most, are not stored: their counts are differences of running totals.
+    of the byte read so far behind a leading one. With a ``trunk``, the tree of all
+    shorter contexts, the codes continue it, and may be those of some branches only.
     """
 
-    def __init__(self, grams: list[np.ndarray], counts: list[np.ndarray]) -> None:
-        self.depth = len(grams) - 1
-        self.grams = grams[-1]
-        self.before = np.concatenate([[0], np.cumsum(counts[-1])])
-        self.keys, self.ones = [], []
-        stored = []
-        for g, c in zip(grams[:-1], counts[:-1]):
-            keys, n0, n1 = (np.concatenate(x) for x in zip(*self._decisions(g, c)))
-            order = np.argsort(keys)
-            stored.append((keys[order], n0[order], n1[order]))
-        below = ((keys, _estimate(n0, n1)) for keys, n0, n1 in self._decisions(grams[-1], counts[-1]))
-        stop: list[np.ndarray] = []
-        for d in range(self.depth - 1, -1, -1):
-            keys, n0, n1 = stored[d]
-            own, longer = _estimate(n0, n1), np.zeros(len(keys))
-            for child_keys, child in below:
-                longer += np.bincount(np.searchsorted(keys, self._shorter(child_keys, d)), child, len(keys))
-            weighted = np.logaddexp(own, longer) - np.log(2)
-            stop.insert(0, np.exp(own - np.log(2) - weighted))
-            below = [(keys, weighted)]
-        #: What shorter contexts add to a decision, and what is left to the longest.
-        self.mixed, self.left = np.zeros(1), np.ones(1)
-        for d, (keys, n0, n1) in enumerate(stored):
-            up = np.searchsorted(self.keys[-1], self._shorter(keys, d - 1)) if d else np.zeros(len(keys), np.int64)
-            own, mixed, left = (n1 + 0.5) / (n0 + n1 + 1), self.mixed[up], self.left[up]
+    def __init__(
+        self,
+        grams: list[np.ndarray],
+        counts: list[np.ndarray],
+        trunk: ContextTree | None = None,
+        longer: tuple[np.ndarray, np.ndarray] | None = None,
+    ) -> None:
+        self.keys, self.ones = ([*trunk.keys], [*trunk.ones]) if trunk else ([], [])
+        #: What shorter contexts add to a decision, and what is left to longer ones.
+        self.mixed, self.left = (trunk.mixed, trunk.left) if trunk else (np.zeros(1), np.ones(1))
+        first = len(self.keys)
+        for depth, (keys, own, stop) in enumerate(weigh(grams, counts, first, longer)[0], first):
+            up = np.searchsorted(self.keys[-1], _shorter(keys, depth - 1)) if depth else np.zeros(len(keys), np.int64)
+            mixed, left = self.mixed[up], self.left[up]
             self.keys.append(keys)
-            self.ones.append((mixed + left * own).astype(np.float32))
-            self.mixed, self.left = mixed + left * stop[d] * own, left * (1 - stop[d])
-        self.scores = np.concatenate([self._bits(self.grams[at : at + (1 << 18)]) for at in range(0, len(self.grams), 1 << 18)])
-        self.scores = self.scores.astype(np.float32)
-
-    @staticmethod
-    def _shorter(keys: np.ndarray, depth: int) -> np.ndarray:
-        """Decision codes with only the last ``depth`` context bytes."""
-        return keys & np.uint64((1 << (8 * depth + 8)) - 1)
-
-    @staticmethod
-    def _decisions(grams: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """(code, zeros, ones) of the decisions on each bit, the first bit last."""
-        context, last = grams & ~np.uint64(255), grams & np.uint64(255)
-        for bit in range(8):
-            node = context | np.uint64(1 << (7 - bit)) | (last >> np.uint64(bit + 1))
-            starts = np.flatnonzero(np.diff(node, prepend=node[:1] + np.uint64(1)))
-            total = np.add.reduceat(counts, starts)
-            ones = np.add.reduceat(counts * ((last >> np.uint64(bit)) & np.uint64(1)).astype(np.int64), starts)
-            yield node[starts], (total - ones).astype(float), ones.astype(float)
+            self.ones.append(mixed + left * own)
+            self.mixed, self.left = mixed + left * stop * own, left * (1 - stop)
 
     def _bits(self, codes: np.ndarray) -> np.ndarray:
         """Log10 probability of the last byte of each code, decision by decision, each in its longest known context."""
         total = np.zeros(len(codes))
         context, last = codes & ~np.uint64(255), codes & np.uint64(255)
         for bit in range(7, -1, -1):
-            read = last >> np.uint64(bit + 1)
-            node = context | np.uint64(1 << (7 - bit)) | read
-            first = context + (read << np.uint64(bit + 1))
-            a, b, c = (self.before[np.searchsorted(self.grams, first + np.uint64(k << bit))] for k in range(3))
-            ones = np.full(len(codes), 0.5)
-            known = c > a
-            if self.depth:
-                up = np.searchsorted(self.keys[-1], self._shorter(node[known], self.depth - 1))
-            else:
-                up = np.zeros(np.count_nonzero(known), np.int64)
-            ones[known] = self.mixed[up] + self.left[up] * ((c - b + 0.5) / (c - a + 1))[known]
-            rest = np.flatnonzero(~known)
-            for d in range(self.depth - 1, -1, -1):
-                if not len(rest):
-                    break
-                key = self._shorter(node[rest], d)
-                at = np.minimum(np.searchsorted(self.keys[d], key), len(self.keys[d]) - 1)
-                found = self.keys[d][at] == key
-                ones[rest[found]] = self.ones[d][at[found]]
+            node = context | np.uint64(1 << (7 - bit)) | (last >> np.uint64(bit + 1))
+            ones, rest = np.full(len(codes), 0.5), np.arange(len(codes))
+            for depth in range(len(self.keys) - 1, -1, -1):
+                if not len(rest) or not len(self.keys[depth]):
+                    continue
+                key = _shorter(node[rest], depth)
+                at = np.minimum(np.searchsorted(self.keys[depth], key), len(self.keys[depth]) - 1)
+                found = self.keys[depth][at] == key
+                ones[rest[found]] = self.ones[depth][at[found]]
                 rest = rest[~found]
             total += np.log10(np.where((last >> np.uint64(bit)) & np.uint64(1), ones, 1 - ones))
         return total
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """Log10 probability of each text."""
-        codes, inside = byte_grams(texts)
-        codes &= np.uint64((1 << (8 * self.depth + 8)) - 1)
-        found, known = np.empty(len(codes)), np.empty(len(codes), bool)
-        bounds = np.searchsorted(inside, np.arange(len(texts) + 1)).tolist()
-        for a, b in zip(bounds, bounds[1:]):
-            # Neighbouring searches stay in the processor's cache when they come in order.
-            order = np.argsort(codes[a:b])
-            near = codes[a:b][order]
-            at = np.minimum(np.searchsorted(self.grams, near), len(self.grams) - 1)
-            codes[a:b], known[a:b], found[a:b] = near, self.grams[at] == near, self.scores[at]
-        new = np.flatnonzero(~known)
-        found[new] = self._bits(codes[new])
-        return np.bincount(inside, found, len(texts))
-
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word counts and byte n-gram counts of each batch; n-grams carry no word."""
@@ -189,22 +199,68 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _tree(grams: DataFrame) -> ContextTree | None:
-    """The context tree of (gram, n) counts, as deep as ``MODEL_GRAMS`` allows."""
-    levels: list[DataFrame] = [grams]
-    for depth in range(DEPTH - 1, -1, -1):
-        code = F.col("gram").bitwiseAND(F.lit((1 << (8 * depth + 8)) - 1))
-        levels.insert(0, saved(levels[0].groupBy(code.alias("gram")).agg(F.sum("n").alias("n")), "byte_grams"))
-    found, counts = [], []
-    for level in levels:
-        if level.count() > MODEL_GRAMS:
-            break
-        rows = level.toArrow()
-        codes, n = rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+def _part_of(grams: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the model that holds the branch of each n-gram; :func:`_branches` has the same in Spark."""
+    branch = (grams >> np.uint64(8)) & np.uint64((1 << (8 * TRUNK)) - 1)
+    return ((branch * np.uint64(SPREAD)) >> np.uint64(16)) % np.uint64(parts)
+
+
+def _branches(grams: DataFrame, parts: int) -> DataFrame:
+    """The (gram, n) counts by part, and what the trunk needs to know of their branches."""
+
+    def weighed(group: pa.Table) -> pa.Table:
+        codes, n = group["gram"].to_numpy().view(np.uint64), group["n"].to_numpy()
         order = np.argsort(codes)
-        found.append(codes[order])
-        counts.append(n[order])
-    return ContextTree(found, counts) if len(found[0]) else None
+        codes, n = codes[order], n[order]
+        keys, weights = _summed(*weigh(*levels(codes, n, TRUNK, DEPTH), TRUNK)[1])
+        columns = [group["part"][:1], [codes.tobytes()], [n.tobytes()], [keys.view(np.int64)], [weights]]
+        return pa.table(columns, names=["part", "grams", "counts", "keys", "weights"])
+
+    branch = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << (8 * TRUNK)) - 1))
+    rows = grams.withColumn("part", F.shiftright(branch * F.lit(SPREAD), 16) % F.lit(parts).cast("long"))
+    found = rows.groupBy("part").applyInArrow(weighed, "part long, grams binary, counts binary, keys array<long>, weights array<double>")
+    return saved(found, "branches")
+
+
+def _trunk(grams: DataFrame, branches: DataFrame) -> ContextTree:
+    """The tree of contexts shorter than ``TRUNK`` bytes."""
+    code = F.col("gram").bitwiseAND(F.lit((1 << (8 * TRUNK)) - 1))
+    short = grams.groupBy(code.alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    below = branches.select(F.explode(F.arrays_zip("keys", "weights")).alias("x")).groupBy("x.keys").agg(F.sum("x.weights").alias("weight"))
+    below = below.toArrow()
+    counts = levels(short["gram"].to_numpy().view(np.uint64), short["n"].to_numpy(), 0, TRUNK - 1)
+    return ContextTree(*counts, longer=(below["keys"].to_numpy().view(np.uint64), below["weight"].to_numpy()))
+
+
+def _gram_scores(trunk: ContextTree, branches: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(chunk, grams, scores) of the (part, chunk, grams) that texts have, each part scored by its branches."""
+    shared = wanted.sparkSession.sparkContext.broadcast(trunk)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, held = shared.value, None
+        for batch in batches:
+            for row in range(batch.num_rows):
+                part, chunk, grams, counts = (c[row] for c in batch.columns)
+                codes = np.frombuffer(grams.as_buffer(), np.uint64)
+                if not chunk.is_valid:
+                    n = np.frombuffer(counts.as_buffer(), np.int64)
+                    tree, held = ContextTree(*levels(codes, n, TRUNK, DEPTH), shared.value), part
+                    continue
+                scores = (tree if part == held else shared.value)._bits(codes)
+                yield pa.RecordBatch.from_pydict({"chunk": [chunk.as_py()], "grams": [grams.as_py()], "scores": [scores.tobytes()]})
+
+    # The branches of a part have no chunk, so they come before the n-grams to score.
+    model = branches.select("part", F.lit(None).cast("long").alias("chunk"), "grams", "counts")
+    rows = model.unionByName(wanted.withColumn("counts", F.lit(None).cast("binary")))
+    return rows.repartition("part").sortWithinPartitions("part", "chunk").mapInArrow(run, "chunk long, grams binary, scores binary")
+
+
+def _chunks(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about ``CHUNK_BYTES`` of text."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    starts = [*np.flatnonzero(np.diff(sizes // CHUNK_BYTES, prepend=-1)).tolist(), batch.num_rows]
+    for a, b in zip(starts, starts[1:]):
+        yield batch.slice(a, b - a)
 
 
 def language_scores(docs: DataFrame, training: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
@@ -221,40 +277,68 @@ def language_scores(docs: DataFrame, training: DataFrame, keep: list[str], text_
     counts = training.select(text_col).mapInArrow(_gather, "word binary, gram long, n long")
     counts = saved(counts.groupBy("word", "gram").agg(F.sum("n").alias("n")), "corpus_counts")
     words = saved(counts.where("word is not null").select("word", "n"), "word_counts")
-    tree = _tree(saved(counts.where("gram is not null").select("gram", "n"), "byte_grams"))
+    grams = counts.where("gram is not null").select("gram", "n")
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), grams.count() // PART_GRAMS + 1)
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     below = total + ADDED * (distinct + 1)
     common = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
     logs = np.log10((common["n"].to_numpy() + ADDED) / below).tolist()
-    shared = spark.sparkContext.broadcast((tree, dict(zip(common["word"].to_pylist(), logs))))
+    shared = spark.sparkContext.broadcast(dict(zip(common["word"].to_pylist(), logs)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, scores = shared.value
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = shared.value
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for part in _chunks(batch, len(keep) + 1):
                 texts, sizes, sums, rare = [], [], [], []
                 for text in part.column(len(keep) + 1).to_pylist():
                     found = [*words_of(text or ""), END]
                     known = [scores.get(w) for w in found]
-                    other = [w for w, s in zip(found, known) if s is None]
                     texts.append(b" ".join(found))
                     sizes.append(len(found))
                     sums.append(sum(s for s in known if s is not None))
-                    rare.append(other)
-                bits = tree.score(texts) if tree else [-8 * float(np.log10(2)) * len(t) for t in texts]
-                new = [pa.array(sizes, pa.int64()), pa.array(sums, pa.float64()), pa.array(rare, pa.list_(pa.binary())), pa.array(bits, pa.float64())]
+                    rare.append([w for w, s in zip(found, known) if s is None])
+                wanted = np.unique(np.concatenate([np.unique(byte_grams(texts[at : at + 500])[0]) for at in range(0, len(texts), 500)]))
+                place = _part_of(wanted, parts)
+                order = np.argsort(place, kind="stable")
+                bounds = np.searchsorted(place[order], np.arange(1, parts, dtype=np.uint64))
+                wanted = [x.tobytes() for x in np.split(wanted[order], bounds)]
+                new = [
+                    pa.array(sizes, pa.int64()),
+                    pa.array(sums, pa.float64()),
+                    pa.array(rare, pa.list_(pa.binary())),
+                    pa.array(texts, pa.binary()),
+                    pa.array([part.column(len(keep))[0].as_py()] * len(texts), pa.int64()),
+                    pa.array([wanted] + [None] * (len(texts) - 1), pa.list_(pa.binary())),
+                ]
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(keep) + 1], *new], names=names)
 
-    names = [*keep, "__row", "n_tokens", "common", "rare", "score"]
-    rows = docs.select(*keep, F.monotonically_increasing_id().alias("__row"), text_col)
-    schema = rows.drop(text_col) if text_col not in keep else rows.select(*keep, "__row")
-    for name, kind in (("n_tokens", "long"), ("common", "double"), ("rare", "array<binary>"), ("score", "double")):
-        schema = schema.withColumn(name, F.lit(None).cast(kind))
-    scored = saved(rows.mapInArrow(run, schema.schema), "language_scores")
+    added = {"n_tokens": "long", "common": "double", "rare": "array<binary>", "bytes": "binary", "chunk": "long", "wanted": "array<binary>"}
+    names = [*keep, "__row", *added]
+    rows = docs.select(*keep, F.monotonically_increasing_id().alias("__row"), F.col(text_col).alias("__text"))
+    schema = rows.drop("__text").withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
+    texts = saved(rows.mapInArrow(read, schema), "language_texts")
+
+    # A chunk of texts asks once for each of its n-grams, and then meets their scores.
+    branches = _branches(grams, parts)
+    wanted = texts.where("wanted is not null").select(F.posexplode("wanted").alias("part", "grams"), "chunk").where("length(grams) > 0")
+    scores = _gram_scores(_trunk(grams, branches), branches, wanted.select(F.col("part").cast("long"), "chunk", "grams"))
+
+    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
+        codes, values = (np.frombuffer(b"".join(found[c].to_pylist()), t) for c, t in (("grams", np.uint64), ("scores", float)))
+        order = np.argsort(codes)
+        codes, values = codes[order], values[order]
+        sums = []
+        for text in texts["bytes"].to_pylist():
+            # Neighbouring searches stay in the processor's cache when they come in order.
+            sums.append(float(values[np.searchsorted(codes, np.sort(byte_grams([text])[0]))].sum()))
+        return texts.select(kept).append_column("score", pa.array(sums, pa.float64()))
+
+    kept = [*keep, "__row", "n_tokens", "common"]
+    schema = texts.select(*kept).withColumn("score", F.lit(None).cast("double")).schema
+    scored = texts.select(*kept, "bytes", "chunk").groupBy("chunk").cogroup(scores.groupBy("chunk")).applyInArrow(score, schema)
 
     # Words that are not common: the few that each text has find their counts by a join.
-    rare = scored.select("__row", F.explode("rare").alias("word")).join(words, "word", "left")
+    rare = texts.select("__row", F.explode("rare").alias("word")).join(words, "word", "left")
     rare = rare.groupBy("__row").agg(
         F.sum(F.log10((F.coalesce("n", F.lit(0)) + ADDED) / F.lit(below))).alias("rare_score"), F.count_if(F.col("n").isNull()).alias("unknown")
     )

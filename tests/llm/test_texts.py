@@ -56,13 +56,26 @@ def test_context_tree_is_a_distribution_and_base_scores_are_exact(spark):
         for w in found_words if i > 3 else []:
             counts[w] = counts.get(w, 0) + 1
     total = sum(counts.values())
+    codes = context_tree.byte_grams([b" ".join(w) for i, w in words.items() if i > 3])[0]
+    whole = context_tree.ContextTree(*context_tree.levels(codes, np.ones(len(codes), np.int64), 0, context_tree.DEPTH))
     for row in found:
+        assert row["score"] == pytest.approx(whole._bits(context_tree.byte_grams([b" ".join(words[row["doc_id"]])])[0]).sum())
         base = sum(np.log10((counts.get(w, 0) + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in words[row["doc_id"]])
         assert row["base_score"] == pytest.approx(base) and row["score"] < 0
         assert (row["n_tokens"], row["n_known"]) == (len(words[row["doc_id"]]), sum(w in counts for w in words[row["doc_id"]]))
     assert context_tree.language_scores(docs, docs.limit(0), ["doc_id"]).count() == len(docs.collect())
 
 
+def test_context_tree_keeps_long_contexts_however_varied_the_corpus(spark):
+    # Random letters made up for the test hold over four million n-grams; only the longest context tells 2 from 4.
+    letters = np.random.default_rng(0).integers(ord("a"), ord("z") + 1, (900, 5000), np.uint8)
+    training = [bytes(x).decode() for x in letters] + ["1qrst2", "3qrst4"] * 100
+    docs = spark.createDataFrame([(0, "1qrst2"), (1, "1qrst4")], "doc_id long, text string")
+    found = context_tree.language_scores(docs, spark.createDataFrame([(t,) for t in training], "text string"), ["doc_id"])
+    score = {r["doc_id"]: r["score"] for r in found.collect()}
+    assert score[0] > score[1] + 1
+
+
 def test_subwords_match_the_library(spark):
     path = tokenizer_file("piece_bpe_32k.model")
     with open(path, "rb") as f:
