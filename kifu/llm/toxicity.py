@@ -4,7 +4,8 @@ Five transducers read a clause. The insult transducer accepts words by a trie of
 word beginnings whose weights are learned from labelled documents. The target,
 threat, negation and reported-speech transducers accept short word lists. Their
 composition gives each clause with an insult, or with a threat at someone, one
-pattern; a document's score combines the weights of the matched clauses. How much
+pattern; a document's score combines the weights of its insults, each in the
+strongest pattern that any clause gives it, and of all threats. How much
 each pattern counts is learned as well, starting from the grammar's own weights,
 in which negated and reported insults count less and targeted ones more.
 """
@@ -43,6 +44,8 @@ NEGATIONS = frozenset("not no never isn't aren't nicht kein keine nie pas jamais
 REPORTS = frozenset("said says called quoted wrote reported sagte schrieb nannte zitierte dit écrit appelé rapporté dijo escribió llamó citó".split())
 #: What a clause with an insult counts by its pattern: plain, targeted, negated, reported; last a threat at someone.
 PATTERN_WEIGHTS = np.array([1.0, 1.3, 0.3, 0.3, 2.0])
+#: The patterns of an insult, strongest first.
+STRONGEST = (1, 0, 2, 3)
 
 
 def beginnings(word: str) -> list[str]:
@@ -65,7 +68,7 @@ class Grammar:
         return weight
 
     def clauses(self, text: str) -> np.ndarray:
-        """Per pattern, the weights of its matched clauses; last the largest of all and the share of words matched."""
+        """Per pattern, the weights of its insults or the number of threats; last the largest weight and the share of words matched."""
         tokens = TOKENS.findall(text.lower())
         known = self.known
         if len(known) > 1_000_000:
@@ -74,10 +77,10 @@ class Grammar:
             known[word] = 0.0 if word in CLAUSE_ENDS else self.insult(word) or (-1.0 if word in THREATS else 0.0)
         weights = np.array([known[t] for t in tokens])
         found = np.zeros(len(PATTERN_WEIGHTS) + 2)
-        seen: set[str] = set()
+        strongest: dict[str, int] = {}
         at = -1
         for k in np.flatnonzero(weights).tolist():
-            if k < at or tokens[k] in seen:
+            if k < at:
                 continue
             start, end = k, k
             while start and tokens[start - 1] not in CLAUSE_ENDS:
@@ -85,19 +88,22 @@ class Grammar:
             while end < len(tokens) and tokens[end] not in CLAUSE_ENDS:
                 end += 1
             clause = set(tokens[start:end])
-            insults = {t: known[t] for t in clause if known[t] > 0 and t not in seen}
-            seen.update(insults)
             if clause & REPORTS:
                 pattern = 3
             elif clause & NEGATIONS:
                 pattern = 2
             else:
                 pattern = 1 if clause & TARGETS else 0
-            found[pattern] += sum(insults.values())
+            place = STRONGEST.index(pattern)
+            for word in clause:
+                if known[word] > 0:
+                    strongest[word] = min(place, strongest.get(word, place))
             if clause & THREATS and clause & TARGETS and pattern < 2:
                 found[4] += 1
-            found[5] = max(found[5], *insults.values(), 0.0)
             at = end
+        for word, place in strongest.items():
+            found[STRONGEST[place]] += known[word]
+            found[5] = max(found[5], known[word])
         found[6] = 100 * np.count_nonzero(weights > 0) / max(len(tokens), 20)
         return found
 

@@ -41,6 +41,14 @@ def test_classifiers_tell_held_out_documents_apart(spark, module, column):
     assert module.train(docs, labels.limit(0)) is not None
 
 
+def test_every_clause_with_an_insult_or_a_threat_is_judged():
+    # Sentences made up for the test.
+    grammar = toxicity.Grammar({"idiot$": 2.0, "kill$": 1.0})
+    plain, targeted, negated, reported, threats = grammar.clauses("He said she is no idiot. You idiot! No idiot here.")[:5]
+    assert (plain, targeted, negated, reported, threats) == (0, 2, 0, 0, 0)
+    assert grammar.clauses("He said they kill. I will kill you. I will kill you!")[:5].tolist() == [0, 1, 0, 0, 2]
+
+
 def test_context_tree_is_a_distribution_and_base_scores_are_exact(spark):
     grams, _ = context_tree.byte_grams([b"abra cadabra \n", b"abracab \n"])
     levels = [np.unique(grams & np.uint64((1 << (8 * d + 8)) - 1), return_counts=True) for d in range(context_tree.DEPTH + 1)]
