@@ -151,3 +151,11 @@ def test_page_texts(spark):
     found = {r["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()}
     own = {k: f"Own words of page {k} are here" for k in (4, 5)}
     assert found == {0: "A & B\nOne two three\nFour five", 1: "", 2: "", 3: "plain text"} | own
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    notice = "<div>This site is run by people who like long and winding notices very much</div>"
+    stories = ["The old ferry crosses the river twice a day except on stormy winter mornings", "Bread needs flour and water and salt and a good deal of patience from its baker"]
+    rows = [(i, f"http://h.example/a?ref={i}", f"<body>{notice}<p>{stories[i % 2]}</p></body>") for i in range(6)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {i: stories[i % 2] for i in range(6)}
