@@ -153,7 +153,9 @@ def test_page_texts(spark):
     assert found == {0: "A & B\nOne two three\nFour five", 1: "", 2: "", 3: "plain text"} | own
 
 
-def test_copies_of_a_page_keep_their_text(spark):
+@pytest.mark.parametrize("array_chars", [html_text.ARRAY_CHARS, 100])
+def test_copies_keep_their_text_and_notices_go_on_hosts_of_any_size(spark, monkeypatch, array_chars):
+    monkeypatch.setattr(html_text, "ARRAY_CHARS", array_chars)
     notice = "<div>This site is run by people who like long and winding notices very much</div>"
     stories = ["The old ferry crosses the river twice a day except on stormy winter mornings", "Bread needs flour and water and salt and a good deal of patience from its baker"]
     rows = [(i, f"http://h.example/a?ref={i}", f"<body>{notice}<p>{stories[i % 2]}</p></body>") for i in range(6)]
