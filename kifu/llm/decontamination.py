@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kifu.llm.bitmap import likely_in
 from kifu.llm.common import saved, table
 
 #: Words of a passage that count as copied.
@@ -34,30 +35,26 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _following(array: Column, i: Column, n: int) -> list[Column]:
-    return [F.get(array, i + k) for k in range(1, n)]
-
-
-def _whole(array: Column, n: int) -> Column:
-    """The first entries of an array with one for each place, of which the last n - 1 have too few after them."""
-    return F.slice(array, F.lit(1), F.greatest(F.size(array) - (n - 1), F.lit(0)))
+def _each_run(array: Column, n: int, make: Callable[..., Column]) -> Column:
+    """What ``make`` gives for each n neighbouring entries of an array."""
+    made = F.transform(array, lambda x, i: make(x, *[F.get(array, i + k) for k in range(1, n)]))
+    return F.slice(made, F.lit(1), F.greatest(F.size(array) - (n - 1), F.lit(0)))
 
 
 def fingerprints(tokens: Column, window: int) -> Column:
     """Per window of ``window`` words: the smallest hash of its runs of half as many words."""
     run = (window + 1) // 2
     least = window - run + 1
-    runs = _whole(F.transform(tokens, lambda word, i: F.xxhash64(F.lit(window), word, *_following(tokens, i, run))), run)
-    if least == 1:
-        return runs
-    return _let(runs, lambda h: _whole(F.transform(h, lambda x, i: F.least(x, *_following(h, i, least))), least))
+    runs = _each_run(tokens, run, lambda *found: F.xxhash64(F.lit(window), *found))
+    return runs if least == 1 else _let(runs, lambda h: _each_run(h, least, F.least))
 
 
 def windows(tokens: Column, window: int) -> Column:
     """Per window: its first word's place, its length, its fingerprint and the hash of all its words."""
-    hashes = _whole(F.transform(tokens, lambda word, i: F.xxhash64(word, *_following(tokens, i, window))), window)
-    place = F.transform(hashes, lambda h, i: F.struct(i.alias("start"), F.lit(window).alias("length"), h.alias("hash")))
-    return F.zip_with(place, fingerprints(tokens, window), lambda p, mark: F.struct(p["start"], p["length"], mark.alias("mark"), p["hash"]))
+    hashes = F.transform(
+        _each_run(tokens, window, F.xxhash64), lambda h, i: F.struct(i.alias("start"), F.lit(window).alias("length"), h.alias("hash"))
+    )
+    return F.zip_with(hashes, fingerprints(tokens, window), lambda w, mark: F.struct(w["start"], w["length"], mark.alias("mark"), w["hash"]))
 
 
 def _each_length(lengths: list[int], make: Callable[[Column, int], Column]) -> Column:
@@ -97,16 +94,19 @@ def find_passages(
     Other columns are ignored. Windows are compared by two 64-bit hashes.
     """
     known, lengths = benchmark_windows(benchmark, item_id_col, item_text_col, window)
-    rows = docs.select(F.col(id_col).alias("id"), F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("key"), F.col(text_col).alias("text"))
-    tokens = rows.withColumn("words", words(F.col("text"))).drop("text")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+    tokens = words(F.col("text")).alias("words")
     marks = F.array_distinct(_each_length(lengths, fingerprints))
-    read = saved(tokens.select("id", "key", F.size("words").alias("n_words"), marks.alias("marks")), "document_fingerprints")
+    read = rows.select("id", F.xxhash64("text").alias("short"), F.sha2("text", 256).alias("key"), tokens)
+    read = saved(read.select("id", "short", "key", F.size("words").alias("n_words"), marks.alias("marks")), "document_fingerprints")
 
     # The benchmark's tables are files, whose size tells Spark whether to broadcast them.
-    marked = read.select("key", F.explode("marks").alias("mark")).join(known.select("mark").distinct(), "mark", "left_semi")
-    suspects = saved(marked.select("key").distinct(), "suspects")
-    again = tokens.join(suspects, "key", "left_semi")
-    found = again.select("key", F.explode_outer(_each_length(lengths, windows)).alias("w"))
+    marked = read.select("short", "key", F.explode("marks").alias("mark")).join(known.select("mark").distinct(), "mark", "left_semi")
+    suspects = saved(marked.select("short", "key").distinct(), "suspects")
+    again = likely_in(rows.select("text"), F.xxhash64("text"), suspects, F.col("short"))
+    again = again.withColumn("key", F.sha2("text", 256)).join(suspects.select("key"), "key", "left_semi")
+    found = again.select("key", tokens).select("key", F.explode_outer(_each_length(lengths, windows)).alias("w"))
     found = found.select("key", "w.*").join(known, ["length", "mark", "hash"])
     # Documents mostly share whole sets of items, so each different set is put together once.
     sets = known.select(F.xxhash64("items").alias("set"), "items").groupBy("set").agg(F.first("items").alias("items"))
@@ -127,7 +127,7 @@ def find_passages(
         ),
         lambda at: at["n"],
     )
-    return read.drop("marks").join(hits, "key", "left").select(
+    return read.drop("marks", "short").join(hits, "key", "left").select(
         F.col("id").alias(id_col),
         F.col("n_words").cast("long").alias("n_words"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_hit"),
