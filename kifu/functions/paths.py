@@ -10,8 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Default corpus roots and the raw download folder of the deployment.
-KGS_ROOT = "file:/srv/go/data/KGS/"
-GOGOD_ROOT = "file:/srv/go/data/GoGoD/"
+DATA_ROOT = "file:/srv/go/data/"
+KGS_ROOT = DATA_ROOT + "KGS/"
+GOGOD_ROOT = DATA_ROOT + "GoGoD/"
 
 # File-name rules: KGS archives of 19x19 games carry '-19-' in their folder
 # name; GoGoD keeps non-19x19 games in folders named 'Non...'.

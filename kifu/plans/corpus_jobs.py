@@ -70,12 +70,10 @@ def sgf_unparsable_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.unparsable_records(read_listing(spark, tables_dir))
 
 
-def kept_files(spark: SparkSession, tables_dir: str, fraction: float = 1.0, seed: int = BATCH_SEED) -> DataFrame:
+def kept_files(listing: DataFrame, fraction: float = 1.0, seed: int = BATCH_SEED) -> DataFrame:
     """Corpus files with their bytes, sampled per corpus before parsing."""
     sampling.check_fraction(fraction)
-    kept = corpus.corpus_files(
-        read_listing(spark, tables_dir), keep=("path", "modification_time", "length", "content")
-    )
+    kept = corpus.corpus_files(listing, keep=("path", "modification_time", "length", "content"))
     return sampling.exact_sample(kept, fraction, seed)
 
 
@@ -93,7 +91,7 @@ def parse_and_quarantine(spark: SparkSession, files: DataFrame, quarantine_dir:
 def corpus_to_game_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          quarantine_dir: str | None = None) -> DataFrame:
     """Extract every kept file into the game table, partitioned by dataset."""
-    parsed = parse_and_quarantine(spark, kept_files(spark, tables_dir), quarantine_dir)
+    parsed = parse_and_quarantine(spark, kept_files(read_listing(spark, tables_dir)), quarantine_dir)
     try:
         run = write_table(extract.games_from_parsed(parsed), _out(spark, out_dir, "corpus_games"), "dataset_name")
     finally:
@@ -101,15 +99,15 @@ def corpus_to_game_table(spark: SparkSession, tables_dir: str, out_dir: str | No
     return read_game_table(spark, run)
 
 
-def _offline_games(spark, tables_dir, fraction, seed, quarantine_dir):
-    parsed = parse_and_quarantine(spark, kept_files(spark, tables_dir, fraction, seed), quarantine_dir)
+def _offline_games(spark, listing, fraction, seed, quarantine_dir):
+    parsed = parse_and_quarantine(spark, kept_files(listing, fraction, seed), quarantine_dir)
     return parsed, extract.games_from_parsed(parsed)
 
 
 def offline_length_report(spark: SparkSession, tables_dir: str, fraction: float = 1.0, seed: int = BATCH_SEED,
                           out_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
     """Offline job: raw files -> sorted per-dataset length report, saved as text."""
-    parsed, games = _offline_games(spark, tables_dir, fraction, seed, quarantine_dir)
+    parsed, games = _offline_games(spark, read_listing(spark, tables_dir), fraction, seed, quarantine_dir)
     try:
         report = stats.length_stats(games)
         run = new_run_dir(_out(spark, out_dir, "offline_length_report"))
@@ -124,7 +122,7 @@ def offline_length_report(spark: SparkSession, tables_dir: str, fraction: float
 def offline_win_share_report(spark: SparkSession, tables_dir: str, fraction: float = 1.0, seed: int = BATCH_SEED,
                              out_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
     """Offline job: raw files -> sorted per-dataset win shares, saved as text."""
-    parsed, games = _offline_games(spark, tables_dir, fraction, seed, quarantine_dir)
+    parsed, games = _offline_games(spark, read_listing(spark, tables_dir), fraction, seed, quarantine_dir)
     try:
         report = stats.win_shares(games)
         run = new_run_dir(_out(spark, out_dir, "offline_share_report"))
@@ -137,14 +135,17 @@ def offline_win_share_report(spark: SparkSession, tables_dir: str, fraction: flo
     return _share_lines_to_rows(result)
 
 
-def offline_reports(spark: SparkSession, tables_dir: str, fraction: float = 1.0, seed: int = BATCH_SEED,
-                    reports_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
+def offline_reports(spark: SparkSession, tables_dir: str | None = None, fraction: float = 1.0, seed: int = BATCH_SEED,
+                    reports_dir: str | None = None, quarantine_dir: str | None = None, files: DataFrame | None = None) -> DataFrame:
     """Both offline reports from one parse of the corpus, each saved as sorted text.
 
+    The corpus is the listing in the tables folder, or ``files`` where given.
     Returns report ('lengths' or 'shares'), dataset_name, label, value and share.
     """
+    session.use_utc(spark)
+    files = files if files is not None else read_listing(spark, tables_dir)
     reports = (reports_dir or session.work_path(spark, "tables", "offline_reports")).rstrip("/")
-    parsed, games = _offline_games(spark, tables_dir, fraction, seed, quarantine_dir)
+    parsed, games = _offline_games(spark, files, fraction, seed, quarantine_dir)
     try:
         lengths = spark.read.text(write_text_report(
             stats.length_stats(games), f"{reports}/length_report", "dataset_name", "stat", "value"))

@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kifu import schema as S
-from kifu import session
+from kifu import session, versions
 from kifu.functions.text import TIME_FORMAT, tuple_line
 from kifu.operators import compare, forecast, hourly, reports, stats
-from kifu.sinks import latest_run, write_table, write_text_report
+from kifu.sinks import write_table, write_text_report
 from kifu.sources import baseline as B
 from kifu.sources import game_log as G
 from kifu.sources.tables import read_table
 
+# Parts that a kept game table is dealt to; fixed for the life of a table.
+GAME_PARTS = 64
+
 
 def _games(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.use_utc(spark)
@@ -152,30 +155,49 @@ def merge_game_log(spark: SparkSession, tables_dir: str, table_dir: str | None =
                    quarantine_dir: str | None = None) -> DataFrame:
     """Merge deliveries into the game table, so that each record stands once, in its latest valid version.
 
-    Runs that share ``table_dir`` continue from each other's table, and merging the
-    same deliveries again changes nothing. Without one, a run starts a new table.
-    Invalid rows go to quarantine and replace nothing.
+    Runs that share ``table_dir`` continue from each other's table, also while others are
+    merging into it, and merging the same deliveries again changes nothing. Without one, a
+    run starts a new table. Records are dealt to parts by their file name; only the parts
+    that the deliveries touch are written anew, each partitioned by dataset. Invalid rows
+    go to quarantine and replace nothing.
     """
     session.use_utc(spark)
     table_dir = table_dir or session.fresh_work_path(spark, "tables", "current_games")
     log = read_table(spark, tables_dir, "game_log")
     write_table(G.rejected_rows(log), _out(spark, quarantine_dir, "game_log_quarantine"))
-    rows = G.valid_games(log, "received_at")
-    current = latest_run(spark, table_dir)
-    if current:
-        rows = rows.unionByName(read_game_table(spark, current, S.GAME_LOG))
-    run = write_table(G.latest_versions(rows), table_dir, partition_by="dataset_name")
-    return read_game_table(spark, run, S.GAME_LOG)
+    part = F.pmod(F.xxhash64("file_name"), F.lit(GAME_PARTS)).cast("int")
+    deliveries = G.valid_games(log, "received_at")
+    touched = {str(r[0]) for r in deliveries.select(part).distinct().collect()}
+
+    def merge(parts: dict[str, str]) -> dict[str, str]:
+        if not touched:
+            return {}
+        rows = deliveries
+        if parts.keys() & touched:
+            rows = rows.unionByName(_current_games(spark, table_dir, {k: v for k, v in parts.items() if k in touched}))
+        # Rebalancing gives few files a folder, and splits the large ones.
+        merged = G.latest_versions(rows).withColumn("part", part).hint("rebalance", "part", "dataset_name")
+        run = versions.write_run(merged, table_dir, "part", "dataset_name")
+        return {k: f"{run}/part={k}" for k in touched}
+
+    return _current_games(spark, table_dir, versions.update(spark, table_dir, merge))
+
+
+def _current_games(spark: SparkSession, table_dir: str, parts: dict[str, str]) -> DataFrame:
+    """The rows of the given parts of a game table."""
+    if not parts:
+        return spark.createDataFrame([], S.GAME_LOG)
+    return read_game_table(spark, table_dir, S.GAME_LOG, list(parts.values()))
 
 
-def read_game_table(spark: SparkSession, path: str, schema: StructType = S.GAMES) -> DataFrame:
-    """A game table written partitioned by dataset_name, read back exactly.
+def read_game_table(spark: SparkSession, path: str, schema: StructType = S.GAMES, folders: list[str] | None = None) -> DataFrame:
+    """A game table written partitioned by dataset_name, or some of its folders, read back exactly.
 
     Partition values are read as strings and never type-inferred, so names
     such as 'GoGoD ' keep their spaces.  A game always has a dataset name, so
     the folder that Spark makes for null holds the games whose name is empty.
     """
-    table = spark.read.schema(schema).option("basePath", path).parquet(path)
+    table = spark.read.schema(schema).option("basePath", path).parquet(*(folders or [path]))
     return table.withColumn("dataset_name", F.coalesce("dataset_name", F.lit(""))).select(*schema.names)
 
 

@@ -72,6 +72,30 @@ def _status_batches(batches):
         yield pd.DataFrame({"path": pdf["path"], "valid": valid, "members": pd.array(counts, dtype="Int32")})
 
 
+UNPACKED = T.StructType([
+    T.StructField("archive_name", T.StringType()),
+    T.StructField("archive_length", T.LongType()),
+    T.StructField("valid", T.BooleanType()),
+    T.StructField("member", T.StringType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+
+def _unpack_batches(batches):
+    for pdf in batches:
+        for path, length, content in zip(pdf["path"], pdf["length"], pdf["content"]):
+            members = _open_members(bytes(content)) if content is not None else None
+            name = path.rpartition("/")[2]
+            rows = [(name, length, True, m, len(b), b) for m, b in members or ()]
+            yield pd.DataFrame(rows or [(name, length, members is not None, None, None, None)], columns=UNPACKED.names)
+
+
+def unpack_archives(archives: DataFrame) -> DataFrame:
+    """Every archive opened once: one row per file member, or a single row without one if it has none or isn't a valid zip."""
+    return archives.select("path", "length", "content").mapInPandas(_unpack_batches, UNPACKED)
+
+
 def archive_status(archives: DataFrame) -> DataFrame:
     """Per archive file: whether it is a complete, valid zip, and its file members."""
     return archives.select("path", "content").mapInPandas(_status_batches, STATUS)
