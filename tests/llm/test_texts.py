@@ -161,3 +161,15 @@ def test_copies_keep_their_text_and_notices_go_on_hosts_of_any_size(spark, monke
     rows = [(i, f"http://h.example/a?ref={i}", f"<body>{notice}<p>{stories[i % 2]}</p></body>") for i in range(6)]
     found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert {r["page_id"]: r["text"] for r in found.collect()} == {i: stories[i % 2] for i in range(6)}
+
+
+def test_articles_outlast_the_names_around_them():
+    def main(html):
+        return [text for text, place in html_text.blocks(html) if place == html_text.MAIN]
+
+    assert main('<div class="layout has-sidebar"><article><p>One</p></article><div class="sidebar">No</div></div>') == ["One"]
+    assert main('<div class="page-sidebar-wrap"><nav>No</nav><article><p>One</p></article></div>') == ["One"]
+    assert main("<article><header><h1>Title</h1></header><p>One</p><footer>No</footer></article>") == ["Title", "One"]
+    assert main('<article><div class="search-results-story">One</div><div class="ad-slot">No</div></article>') == ["One"]
+    assert main('<div class="comments"><article>No</article></div><article>One</article>') == ["One"]
+    assert main('<div class="banner"><main>One</main></div>') == ["One"]
