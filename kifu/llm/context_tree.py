@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -199,6 +200,17 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _packed(codes: np.ndarray) -> bytes:
+    """Sorted codes as their compressed differences, all first bytes before all second ones and so on."""
+    steps = np.diff(codes, prepend=codes.dtype.type(0))
+    return zstandard.ZstdCompressor(level=1).compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    steps = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(steps.T).view(np.uint64).reshape(-1), dtype=np.uint64)
+
+
 def _part_of(grams: np.ndarray, parts: int) -> np.ndarray:
     """The part of the model that holds the branch of each n-gram; :func:`_branches` has the same in Spark."""
     branch = (grams >> np.uint64(8)) & np.uint64((1 << (8 * TRUNK)) - 1)
@@ -233,7 +245,7 @@ def _trunk(grams: DataFrame, branches: DataFrame) -> ContextTree:
 
 
 def _gram_scores(trunk: ContextTree, branches: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(chunk, grams, scores) of the (part, chunk, grams) that texts have, each part scored by its branches."""
+    """(chunk, part, scores) of the (part, chunk, grams) that texts have, in the order of the grams, each part scored by its branches."""
     shared = wanted.sparkSession.sparkContext.broadcast(trunk)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,18 +253,18 @@ def _gram_scores(trunk: ContextTree, branches: DataFrame, wanted: DataFrame) ->
         for batch in batches:
             for row in range(batch.num_rows):
                 part, chunk, grams, counts = (c[row] for c in batch.columns)
-                codes = np.frombuffer(grams.as_buffer(), np.uint64)
                 if not chunk.is_valid:
+                    codes = np.frombuffer(grams.as_buffer(), np.uint64)
                     n = np.frombuffer(counts.as_buffer(), np.int64)
                     tree, held = ContextTree(*levels(codes, n, TRUNK, DEPTH), shared.value), part
                     continue
-                scores = (tree if part == held else shared.value)._bits(codes)
-                yield pa.RecordBatch.from_pydict({"chunk": [chunk.as_py()], "grams": [grams.as_py()], "scores": [scores.tobytes()]})
+                scores = (tree if part == held else shared.value)._bits(_unpacked(grams.as_py()))
+                yield pa.RecordBatch.from_pydict({"chunk": [chunk.as_py()], "part": [part.as_py()], "scores": [scores.tobytes()]})
 
     # The branches of a part have no chunk, so they come before the n-grams to score.
     model = branches.select("part", F.lit(None).cast("long").alias("chunk"), "grams", "counts")
     rows = model.unionByName(wanted.withColumn("counts", F.lit(None).cast("binary")))
-    return rows.repartition("part").sortWithinPartitions("part", "chunk").mapInArrow(run, "chunk long, grams binary, scores binary")
+    return rows.repartition("part").sortWithinPartitions("part", "chunk").mapInArrow(run, "chunk long, part long, scores binary")
 
 
 def _chunks(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
@@ -301,12 +313,13 @@ def language_scores(docs: DataFrame, training: DataFrame, keep: list[str], text_
                 place = _part_of(wanted, parts)
                 order = np.argsort(place, kind="stable")
                 bounds = np.searchsorted(place[order], np.arange(1, parts, dtype=np.uint64))
-                wanted = [x.tobytes() for x in np.split(wanted[order], bounds)]
+                wanted = [_packed(x) if len(x) else b"" for x in np.split(wanted[order], bounds)]
+                whole = zstandard.ZstdCompressor(level=1).compress(b"".join(texts))
                 new = [
                     pa.array(sizes, pa.int64()),
                     pa.array(sums, pa.float64()),
                     pa.array(rare, pa.list_(pa.binary())),
-                    pa.array(texts, pa.binary()),
+                    pa.array([whole] + [None] * (len(texts) - 1), pa.binary()),
                     pa.array([part.column(len(keep))[0].as_py()] * len(texts), pa.int64()),
                     pa.array([wanted] + [None] * (len(texts) - 1), pa.list_(pa.binary())),
                 ]
@@ -318,24 +331,27 @@ def language_scores(docs: DataFrame, training: DataFrame, keep: list[str], text_
     schema = rows.drop("__text").withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
     texts = saved(rows.mapInArrow(read, schema), "language_texts")
 
-    # A chunk of texts asks once for each of its n-grams, and then meets their scores.
+    # A chunk of texts asks once for each of its n-grams, and then meets their scores. Its first row holds
+    # all of its texts and n-grams.
     branches = _branches(grams, parts)
     wanted = texts.where("wanted is not null").select(F.posexplode("wanted").alias("part", "grams"), "chunk").where("length(grams) > 0")
     scores = _gram_scores(_trunk(grams, branches), branches, wanted.select(F.col("part").cast("long"), "chunk", "grams"))
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
-        codes, values = (np.frombuffer(b"".join(found[c].to_pylist()), t) for c, t in (("grams", np.uint64), ("scores", float)))
+        texts, found = texts.sort_by("__row"), found.sort_by("part")
+        codes = np.concatenate([_unpacked(g) for g in texts["wanted"][0].as_py() if g])
+        values = np.frombuffer(b"".join(found["scores"].to_pylist()), float)
         order = np.argsort(codes)
         codes, values = codes[order], values[order]
         sums = []
-        for text in texts["bytes"].to_pylist():
+        for text in zstandard.ZstdDecompressor().decompress(texts["bytes"][0].as_py()).split(END)[:-1]:
             # Neighbouring searches stay in the processor's cache when they come in order.
-            sums.append(float(values[np.searchsorted(codes, np.sort(byte_grams([text])[0]))].sum()))
+            sums.append(float(values[np.searchsorted(codes, np.sort(byte_grams([text + END])[0]))].sum()))
         return texts.select(kept).append_column("score", pa.array(sums, pa.float64()))
 
     kept = [*keep, "__row", "n_tokens", "common"]
     schema = texts.select(*kept).withColumn("score", F.lit(None).cast("double")).schema
-    scored = texts.select(*kept, "bytes", "chunk").groupBy("chunk").cogroup(scores.groupBy("chunk")).applyInArrow(score, schema)
+    scored = texts.select(*kept, "bytes", "wanted", "chunk").groupBy("chunk").cogroup(scores.groupBy("chunk")).applyInArrow(score, schema)
 
     # Words that are not common: the few that each text has find their counts by a join.
     rare = texts.select("__row", F.explode("rare").alias("word")).join(words, "word", "left")
