@@ -44,8 +44,8 @@ def _survives(rows: DataFrame, bitmap: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(bitmap), "__block", "left").withColumn("__shared", F.coalesce(marked, F.lit(False)))
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, keep_id, group_size, kept) for every row.
+def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """(id, keep_id, group_size, kept) for every row, and the columns that ``keep`` names.
 
     Texts are equal when they are identical after each run of ASCII white space
     has become one space; a null text equals an empty one. Of equal texts the
@@ -53,7 +53,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     a row with a null id is kept only if its text has no row with an id. Other
     columns are ignored.
     """
-    docs = docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("__raw"))
+    docs = docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("__raw"), *keep)
     sketch = saved(_sketch(docs, "__raw").drop("__raw", "__text"), "text_sizes")
     lengths = sketch.groupBy("__length").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     groups = (
@@ -65,22 +65,21 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         ),
         "shared_groups",
     )
-    full = _survives(_sketch(docs, "__raw"), bitmap).where("__shared").select("__id", F.sha2("__text", 256).alias("__hash"))
+    full = _survives(_sketch(docs, "__raw"), bitmap).where("__shared").select("__id", F.sha2("__text", 256).alias("__hash"), *keep)
     full = saved(full, "full_hashes")
-    keep = full.groupBy("__hash").agg(F.min("__id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    compared = full.join(keep, "__hash").select("__id", "keep_id", "group_size")
+    first = full.groupBy("__hash").agg(F.min("__id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    compared = full.join(first, "__hash").select("__id", "keep_id", "group_size", *keep)
     alone = _survives(sketch, bitmap).where("not __shared")
-    alone = alone.select("__id", F.col("__id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
+    alone = alone.select("__id", F.col("__id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), *keep)
     return compared.unionByName(alone).select(
-        F.col("__id").alias(id_col), "keep_id", "group_size", F.col("__id").eqNullSafe(F.col("keep_id")).alias("kept")
+        F.col("__id").alias(id_col), "keep_id", "group_size", F.col("__id").eqNullSafe(F.col("keep_id")).alias("kept"), *keep
     )
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the copy that stays, the number of copies and the hash of its normalised text."""
-    docs = table(spark, tables_dir, "documents")
-    hashes = docs.select("doc_id", F.sha2(normalised(F.col("text")), 256).alias("text_sha256"))
-    return exact_duplicates(docs).join(hashes, "doc_id")
+    docs = table(spark, tables_dir, "documents").withColumn("text_sha256", F.sha2(normalised(F.col("text")), 256))
+    return exact_duplicates(docs, keep=("text_sha256",))
 
 
 #: What :func:`document_copies` returns, over the view ``documents``.

@@ -1,5 +1,7 @@
 """Exact and near duplicates against brute force, on small tables with odd rows."""
 
+import hashlib
+
 import duckdb
 import numpy as np
 import pytest
@@ -42,6 +44,17 @@ def test_exact_duplicates_match_sql(spark):
     assert exact.exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_every_row_has_one_result_whatever_its_id(spark, tmp_path):
+    rows = [(None, "a  b"), (1, "a b"), (1, "c"), (2, None), (3, "a b"), (3, "a b")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = exact.document_copies(spark, str(tmp_path)).collect()
+    digest = {t: hashlib.sha256(t.encode()).hexdigest() for t in ("a b", "c", "")}
+    assert sorted(map(tuple, found), key=str) == sorted([
+        (None, 1, 4, False, digest["a b"]), (1, 1, 4, True, digest["a b"]), (1, 1, 1, True, digest["c"]),
+        (2, 2, 1, True, digest[""]), (3, 1, 4, False, digest["a b"]), (3, 1, 4, False, digest["a b"]),
+    ], key=str)
+
+
 def test_words_one_bit_apart_share_a_codeword():
     rng = np.random.default_rng(1)
     words = rng.integers(0, 1 << 24, 500, dtype=np.uint32)
