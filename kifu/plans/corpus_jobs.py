@@ -61,9 +61,15 @@ def exact_sample(spark: SparkSession, tables_dir: str, fraction: float = DEFAULT
     return sampling.exact_sample(corpus.corpus_files(read_listing(spark, tables_dir)), fraction, seed)
 
 
-def sgf_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every listed file (no path rule) as a game record; unparsable files give none."""
-    return extract.extract_games(read_listing(spark, tables_dir))
+def sgf_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every listed file (no path rule) as a game record.
+
+    One reading writes what was found in each file; those that can't be read stand apart
+    there, under ``rejected=true``, with the reason.
+    """
+    parsed = extract.parse_files(read_listing(spark, tables_dir)).withColumn("rejected", F.col("reason").isNotNull())
+    run = write_table(parsed, _out(spark, out_dir, "parsed_files"), "rejected")
+    return extract.games_from_parsed(spark.read.schema(parsed.schema).parquet(run).where("not rejected"))
 
 
 def sgf_unparsable_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,3 +65,12 @@ def test_extraction_matches_plain_reader(spark, data_dir, scale):
         want = (reason, *R.game(text)) if reason is None else (reason,)
         have = got[r.path] if reason is None else got[r.path][:1]
         assert have == want, r.path
+
+
+def test_extraction_sets_unreadable_files_apart(spark, tmp_path, data_dir):
+    tables = f"{data_dir}/odd"
+    games = corpus_jobs.sgf_extract(spark, tables, str(tmp_path))
+    apart = spark.read.parquet(f"{tmp_path}/run-*/rejected=true").select("path", "length", "reason")
+    want = corpus_jobs.sgf_unparsable_records(spark, tables)
+    assert want.count() and sorted(apart.collect()) == sorted(want.collect())
+    assert games.count() + apart.count() == corpus_jobs.read_listing(spark, tables).count()
