@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from kifu.operators import extract
 from kifu.plans import corpus_jobs as cj
 from kifu.plans import game_log_jobs as gl
 
@@ -24,7 +25,7 @@ def test_one_pruned_scan_with_pushed_filters(spark, data_dir, capsys, job):
 
 
 def test_extraction_stays_in_the_jvm(spark, data_dir, capsys):
-    plan = _plan(cj.sgf_extract(spark, f"{data_dir}/sf0.001"), capsys)
+    plan = _plan(extract.extract_games(cj.read_listing(spark, f"{data_dir}/sf0.001")), capsys)
     assert "Python" not in plan and "Pandas" not in plan
     assert "length:" not in plan.split("ReadSchema:")[1].splitlines()[0]
 
