@@ -6,8 +6,9 @@ over packing patterns covers it with as few sequences as possible: a knapsack
 dynamic program prices new patterns until none can improve the plan. Rounding
 down leaves few pieces, which are packed one sequence at a time around the
 longest piece left. Pieces, ranked within their length class, then take the
-places that the plan holds for the class. Only the histogram and the plan pass
-through the driver.
+places that the plan holds for the class. One task makes the plan from the
+histogram: Spark keeps the matrix library of its workers to one thread, while
+its threads can lock up in a driver process that has started a session.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -153,6 +155,26 @@ def packing_plan(demand: dict[int, int], room: int) -> list[tuple[Pattern, int]]
     return list(plan.items())
 
 
+def planned_places(sizes: DataFrame, room: int) -> DataFrame:
+    """Which sequences hold the pieces of each length class, from (__class, count) rows.
+
+    The pieces ranked from ``first`` to before ``last`` in their class lie in the
+    sequences from ``sequence`` on, ``each`` of them in one.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        demand = {int(c): int(n) for batch in batches for c, n in zip(batch["__class"], batch["count"])}
+        places, first_sequence, filled = [], 0, Counter()
+        for pattern, copies in packing_plan(demand, room):
+            for size, each in pattern:
+                places.append((size, filled[size], filled[size] + each * copies, each, first_sequence))
+                filled[size] += each * copies
+            first_sequence += copies
+        yield pd.DataFrame(places, columns=["__class", "first", "last", "each", "sequence"])
+
+    return sizes.coalesce(1).mapInPandas(run, "__class int, first long, last long, each long, sequence long")
+
+
 def pack(pieces: DataFrame, capacity: int = 4096, order: tuple[str, ...] = ("doc_id", "start")) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces that have a ``length`` from 1 to ``capacity``.
 
@@ -163,18 +185,10 @@ def pack(pieces: DataFrame, capacity: int = 4096, order: tuple[str, ...] = ("doc
     """
     if capacity % UNIT:
         raise ValueError(f"capacity must be a multiple of {UNIT}")
-    spark = pieces.sparkSession
     pieces = saved(pieces.withColumn("__class", F.ceil(F.col("length") / UNIT).cast("int")), "pieces")
-    demand = {r["__class"]: r["count"] for r in pieces.groupBy("__class").count().collect()}
-    places, first_sequence, filled = [], 0, Counter()
-    for pattern, copies in packing_plan(demand, capacity // UNIT):
-        for size, each in pattern:
-            places.append((size, filled[size], filled[size] + each * copies, each, first_sequence))
-            filled[size] += each * copies
-        first_sequence += copies
-    plan = spark.createDataFrame(places, "__class int, first long, last long, each long, sequence long")
-
-    shares = max(1, sum(demand.values()) // RANKED)
+    plan = saved(planned_places(pieces.groupBy("__class").count(), capacity // UNIT), "packing_plan")
+
+    shares = max(1, pieces.count() // RANKED)
     dealt = pieces.withColumn("__share", F.pmod(F.xxhash64(*order), F.lit(shares)))
     sizes = dealt.groupBy("__class", "__share").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("__class").orderBy("__share").rowsBetween(Window.unboundedPreceding, -1)
