@@ -3,12 +3,14 @@
 Each stage reads the documents that the one before it kept, applies one operator
 to all of them, and its decisions take effect: low-quality and toxic documents go,
 one document of each group of exact and near duplicates stays, and the rest is
-packed into sequences of token ids.
+packed into sequences of token ids. Documents may have any other columns, and
+ids may be null or repeated: stages tell rows apart by their place in the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kifu.llm import exact, packing, quality, simhash, toxicity
 from kifu.llm.common import saved, table
@@ -16,23 +18,33 @@ from kifu.llm.common import saved, table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     model = quality.train(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
-    scored = quality.quality_scores(docs, model, docs.columns)
-    return scored.where(scored["score"] >= quality.GOOD).drop("score")
+    scored = quality.quality_scores(docs, model, docs.columns, "__score")
+    return scored.where(F.col("__score") >= quality.GOOD).drop("__score")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     model = toxicity.train(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
-    scored = toxicity.toxicity_scores(docs, model, docs.columns)
-    return scored.where(scored["score"] < toxicity.TOXIC).drop("score")
+    scored = toxicity.toxicity_scores(docs, model, docs.columns, "__score")
+    return scored.where(F.col("__score") < toxicity.TOXIC).drop("__score")
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Adds ``__row``: the id and the row's place in the table, which stays the same each time its files are read."""
+    return docs.withColumn("__row", F.struct("doc_id", F.monotonically_increasing_id().alias("place")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return docs.join(exact.exact_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keeps the row with the smallest id of equal texts, the first if several share it."""
+    rows = with_row_key(docs)
+    copies = exact.exact_duplicates(rows, "__row").where("not kept").select("__row")
+    return rows.join(copies, "__row", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    copies = simhash.near_duplicates(docs, shingle_words=3, max_bits=2).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps the row with the smallest id of each group, the first if several share it."""
+    rows = with_row_key(docs)
+    groups = simhash.near_duplicates(rows, "__row", shingle_words=3, max_bits=2)
+    return rows.join(groups.where("__row <> component_id").select("__row"), "__row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

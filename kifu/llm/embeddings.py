@@ -90,16 +90,19 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_
     Vectors link when their cosine is at least ``threshold``. Vectors that are null,
     empty or zero, or that hold a null or non-finite component, link with nothing;
     vectors of different length never link. ``component_id`` is the smallest id
-    reachable over links. Ids are taken to be unique; rows with a null id link with
-    nothing. Every pair of blocks is compared, so the work grows with the square of
+    reachable over links. Rows that repeat an id are vectors of their own; rows with
+    a null id link with nothing. Every pair of blocks is compared, so the work grows with the square of
     the number of vectors.
     """
-    rows = vectors.select(F.col(id_col).alias("id"), F.transform(vector_col, lambda x: x.cast("double")).alias("v"))
+    rows = vectors.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.transform(vector_col, lambda x: x.cast("double")).alias("v")
+    )
     largest = F.array_max(F.transform("v", F.abs))
     sound = F.col("id").isNotNull() & ~F.exists("v", lambda x: x.isNull() | F.isnan(x)) & (largest > 0) & (largest < float("inf"))
-    sound = saved(rows.where(sound).withColumn("v", F.transform("v", lambda x: x / largest)), "vectors")
+    rows = saved(rows.withColumn("v", F.when(sound, F.transform("v", lambda x: x / largest))), "vectors")
+    sound = rows.where("v is not null").select("row", "v")
     blocks = max(1, -(-sound.count() // BLOCK))
-    own = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    own = F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int")
     dealt = sound.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     dealt = dealt.withColumn("first", F.least("own", "other")).withColumn("second", F.greatest("own", "other"))
 
@@ -107,24 +110,26 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_
         same = key[0] == key[1]
         sides = [rows[rows["own"] == k] for k in key[:2]]
         if not len(sides[0]) or not len(sides[1]):
-            return pd.DataFrame({"id": [], "n": [], "peer": []})
-        ids = [s["id"].to_numpy() for s in sides]
+            return pd.DataFrame({"row": [], "n": [], "peer": []})
+        ids = [s["row"].to_numpy() for s in sides]
         left, right, links = tile_links(*(np.stack(s["v"]) for s in sides), threshold, same)
-        n = pd.DataFrame({"id": np.concatenate(ids), "n": np.concatenate([left, right]), "peer": None})
-        ends = pd.DataFrame({"id": [ids[0][a] for a, _ in links], "n": 0, "peer": [ids[1][b] for _, b in links]})
+        n = pd.DataFrame({"row": np.concatenate(ids), "n": np.concatenate([left, right]), "peer": None})
+        ends = pd.DataFrame({"row": [ids[0][a] for a, _ in links], "n": 0, "peer": [ids[1][b] for _, b in links]})
         found = pd.concat([n[n["n"] > 0], ends]) if links else n[:0]
         return found.astype({"peer": "Int64"})
 
     found = saved(
-        dealt.groupBy("first", "second", F.size("v").alias("dims")).applyInPandas(run, "id long, n long, peer long"), "vector_links"
+        dealt.groupBy("first", "second", F.size("v").alias("dims")).applyInPandas(run, "row long, n long, peer long"), "vector_links"
     )
-    counts = found.groupBy("id").agg(F.sum("n").alias("n_links"))
-    parts = connected_components(found.where("peer is not null").select("id", "peer"))
+    counts = found.groupBy("row").agg(F.sum("n").alias("n_links"))
+    parts = connected_components(found.where("peer is not null").select("row", "peer")).withColumnRenamed("node", "row")
+    linked = rows.select("row", "id").join(parts, "row")
+    least = linked.groupBy("component").agg(F.min("id").alias("component_id"))
     return (
-        vectors.select(id_col)
-        .join(counts.withColumnRenamed("id", id_col), id_col, "left")
-        .join(parts.withColumnRenamed("node", id_col), id_col, "left")
-        .select(id_col, F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", id_col).alias("component_id"))
+        rows.select("row", "id")
+        .join(counts, "row", "left")
+        .join(linked.join(least, "component").select("row", "component_id"), "row", "left")
+        .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
         .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
     )
 

@@ -111,17 +111,17 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tupl
     return fit([np.asarray(x) for x in found["features"]], y)
 
 
-def quality_scores(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], keep: list[str]) -> DataFrame:
-    """The ``keep`` columns of every row and its ``score`` from 0 to 1; null texts count as empty."""
+def quality_scores(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], keep: list[str], name: str = "score") -> DataFrame:
+    """The ``keep`` columns of every row and its score from 0 to 1 as column ``name``; null texts count as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
         weights, scale = shared.value
         return lambda texts: {
-            "score": probabilities(np.array([weights[features(t)].sum(dtype=float) for t in texts]) * scale[0] + scale[1])
+            name: probabilities(np.array([weights[features(t)].sum(dtype=float) for t in texts]) * scale[0] + scale[1])
         }
 
-    return map_texts(docs, "text", make, keep, "score double")
+    return map_texts(docs, "text", make, keep, f"{name} double")
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

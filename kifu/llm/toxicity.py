@@ -179,18 +179,18 @@ def clause_weights(docs: DataFrame, trie: dict[str, float], keep: list[str]) ->
     return map_texts(docs, "text", make, keep, "clauses array<double>")
 
 
-def toxicity_scores(docs: DataFrame, model: tuple[dict[str, float], np.ndarray], keep: list[str]) -> DataFrame:
-    """The ``keep`` columns of every row and its ``score`` from 0 to 1; null texts count as empty."""
+def toxicity_scores(docs: DataFrame, model: tuple[dict[str, float], np.ndarray], keep: list[str], name: str = "score") -> DataFrame:
+    """The ``keep`` columns of every row and its score from 0 to 1 as column ``name``; null texts count as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
         trie, weights = shared.value
         grammar = Grammar(trie)
         return lambda texts: {
-            "score": probabilities(np.array([grammar.clauses(t) for t in texts]).reshape(len(texts), -1) @ weights[:-1] + weights[-1])
+            name: probabilities(np.array([grammar.clauses(t) for t in texts]).reshape(len(texts), -1) @ weights[:-1] + weights[-1])
         }
 
-    return map_texts(docs, "text", make, keep, "score double")
+    return map_texts(docs, "text", make, keep, f"{name} double")
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,3 +101,9 @@ def test_embeddings_match_brute_force(spark, monkeypatch):
     want = [(i, int(near[i].sum()), parts[i], parts[i] == i) for i in range(200)]
     assert found == want + [(1000 + i, 0, 1000 + i, True) for i in range(len(odd))]
     assert near.sum() > 100
+
+
+def test_vectors_that_repeat_an_id_are_vectors_of_their_own(spark):
+    rows = [(7, [1.0, 0.0], "x"), (7, [1.0, 0.0], "x"), (9, [1.0, 0.1], None), (9, [0.0, 1.0], None), (None, [1.0, 0.0], None)]
+    found = embeddings.near_vectors(spark.createDataFrame(rows, SCHEMA_VECTORS)).collect()
+    assert sorted(map(tuple, found), key=str) == [(7, 2, 7, True), (7, 2, 7, True), (9, 0, 9, True), (9, 2, 7, False), (None, 0, None, True)]
