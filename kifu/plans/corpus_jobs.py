@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kifu import session
 from kifu.functions.text import float32_text, tuple_line
-from kifu.operators import corpus, extract, players, sampling, stats
+from kifu.operators import corpus, extract, openings, players, sampling, stats
 from kifu.plans.game_log_jobs import read_game_table
 from kifu.sinks import new_run_dir, write_table, write_text_report
 from kifu.sources.tables import read_table
@@ -173,6 +173,11 @@ def player_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return players.player_records(corpus.corpus_files(read_listing(spark, tables_dir), keep=("path", "content")))
 
 
+def opening_book(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each opening of up to ten moves was played in each dataset, and who won."""
+    return openings.opening_book(corpus.corpus_files(read_listing(spark, tables_dir), keep=("path", "content")))
+
+
 def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw files whose bytes also lie under another path, with a content hash and the number of copies."""
     files = read_listing(spark, tables_dir).select("path", F.sha2("content", 256).alias("content_hash"))
