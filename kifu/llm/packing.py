@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kifu.llm.common import saved, table
+from kifu.llm.common import map_texts, saved, table
 from kifu.llm.tokens import Encoder, tokenizer_file
 
 #: Tokens in a unit of length: classes are whole units.
@@ -71,6 +71,18 @@ def token_pieces(
     )
 
 
+def token_counts(docs: DataFrame, keep: list[str], tokenizer_path: str | None = None, text_col: str = "text") -> DataFrame:
+    """The ``keep`` columns of every row and how many ``tokens`` its text has; a null text has none."""
+    with open(tokenizer_path or tokenizer_file("word_bpe_49k.json"), "rb") as f:
+        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+
+    def make():
+        encoder = Encoder(shared.value)
+        return lambda texts: {"tokens": [len(encoder.encode(t)) // 4 for t in texts]}
+
+    return map_texts(docs, text_col, make, keep, "tokens long")
+
+
 def _best_pattern(worth: np.ndarray, classes: np.ndarray, room: int) -> tuple[float, np.ndarray]:
     """The pattern of greatest worth that fits into ``room`` units, and its worth."""
     value = np.full(room + 1, -np.inf)

@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 
-SCHEMA = "doc_id long, text string, score string, __place long"  # columns whose names clash with those of results
+SCHEMA = "doc_id long, text string, score string, __place long, lang string, source string"  # columns whose names clash with those of results
 
 
 def sentence(rng):
@@ -26,7 +26,7 @@ def tables(spark, tmp_path_factory):
     good = [t for i, t in rows if i % 5 == 0]
     rows += [(5, good[1]), (None, good[2]), (2000, good[2].replace(" ", "  ")), (2001, good[3].upper()), (15, "Another text with the id of a copy. " + good[4])]
     folder = str(tmp_path_factory.mktemp("tables"))
-    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)
+    docs = spark.createDataFrame([(i, t, "x", 1, None if i is None else "en", "web" if t in good else "b") for i, t in rows], SCHEMA)
     docs.repartition(3).write.parquet(f"{folder}/documents.parquet")
     labels = [(i, int(i % 5 != 1), int(i % 5 == 2)) for i in range(500)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").coalesce(1).write.parquet(f"{folder}/labels.parquet")
@@ -60,7 +60,19 @@ def test_run_packs_what_the_stages_keep(spark, tables):
     assert (by_place["length"].cumsum() - packed["length"] == packed["offset"]).all() and by_place["length"].sum().max() <= 4096
 
 
+def test_balance_counts_every_document_and_those_left(spark, tables):
+    folder, rows = tables
+    found = {(r["lang"], r["source"]): r for r in corpus_pipeline.language_balance(spark, folder).collect()}
+    assert set(found) == {("en", "web"), ("en", "b"), (None, "web")}
+    assert sum(r["documents_before"] for r in found.values()) == len(rows)
+    assert all(r["documents_after"] <= r["documents_before"] and r["tokens_after"] <= r["tokens_before"] for r in found.values())
+    packed = corpus_pipeline.run(spark, folder).where("start = 0").toPandas()
+    assert sum(r["documents_after"] for r in found.values()) == len(packed)
+    assert sum(r["tokens_after"] for r in found.values()) == (packed["doc_tokens"] - 1).sum()
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    assert corpus_pipeline.language_balance(spark, str(tmp_path)).count() == 0
