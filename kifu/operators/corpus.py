@@ -8,7 +8,7 @@ with it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kifu.functions import paths as P
@@ -31,6 +31,19 @@ def sgf_file_scan(listing: DataFrame, roots=DEFAULT_ROOTS) -> DataFrame:
     )
 
 
+def containing_corpus(path: Column, kgs_root: str | None = P.KGS_ROOT, gogod_root: str | None = P.GOGOD_ROOT) -> Column:
+    """The corpus whose folder a path lies under, or null.  A missing root holds nothing."""
+    return F.coalesce(*[
+        F.when(path.startswith(root), F.lit(name)) for name, root in (("KGS", kgs_root), ("GoGoD", gogod_root)) if root
+    ], F.lit(None).cast("string"))
+
+
+def accepting_corpus(path: Column, kgs_root: str | None = P.KGS_ROOT, gogod_root: str | None = P.GOGOD_ROOT) -> Column:
+    """The corpus that a path lies under and whose rule keeps it, or null."""
+    which = containing_corpus(path, kgs_root, gogod_root)
+    return F.when(F.when(which == "KGS", P.kgs_rule(path)).otherwise(P.gogod_rule(path)), which)
+
+
 def corpus_files(listing: DataFrame, kgs_root: str | None = P.KGS_ROOT,
                  gogod_root: str | None = P.GOGOD_ROOT, keep=("path",)) -> DataFrame:
     """Files each corpus accepts by its path rule, labelled, corpora united.
@@ -41,18 +54,12 @@ def corpus_files(listing: DataFrame, kgs_root: str | None = P.KGS_ROOT,
     The roots are disjoint folders, so one filtering pass unites the corpora
     (and works the same on a stream).
     """
-    path = F.col("path")
-    which = None
-    if kgs_root:
-        which = F.when(path.startswith(kgs_root) & P.kgs_rule(path), F.lit("KGS"))
-    if gogod_root:
-        rule = path.startswith(gogod_root) & P.gogod_rule(path)
-        which = F.when(rule, F.lit("GoGoD")) if which is None else which.when(rule, F.lit("GoGoD"))
-    if which is None:
+    if not (kgs_root or gogod_root):
         raise ValueError("at least one corpus root is needed")
+    path = F.col("path")
     extra = [c for c in keep if c != "path"]
     return (
-        listing.withColumn("corpus", which)
+        listing.withColumn("corpus", accepting_corpus(path, kgs_root, gogod_root))
         .where(F.col("corpus").isNotNull())
         .select("path", "corpus", P.dataset_label(path).alias("dataset_name"), *extra)
     )

@@ -13,6 +13,7 @@ any output.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +72,7 @@ def with_end_of_input(stream: DataFrame, control_dir: str) -> DataFrame:
     return data.unionByName(control_stream(stream.sparkSession, control_dir, data.schema))
 
 
-def signal_end_of_input(spark: SparkSession, control_dir: str, schema: T.StructType,
+def signal_end_of_input(spark: SparkSession, control_dir: str, schema: T.StructType | str,
                         time_col: str = "event_time") -> None:
     """Write the end-of-input marker (all columns null but the event time).
 
@@ -79,6 +80,18 @@ def signal_end_of_input(spark: SparkSession, control_dir: str, schema: T.StructT
     first moves the watermark, the second evicts the hours it closed even
     where Spark's empty micro-batches are switched off.
     """
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
     row = tuple(END_OF_INPUT if f.name == time_col else None for f in schema.fields)
     for _ in range(2):
         spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(control_dir)
+
+
+def run_to_end(spark: SparkSession, run: Callable[[], None], controls: list[str], schema: T.StructType | str, finish: bool) -> None:
+    """Run a query on what has arrived; with ``finish`` also declare its input ended and close every hour."""
+    run()
+    waiting = [c for c in controls if not has_data_files(spark, c)] if finish else []
+    for control in waiting:
+        signal_end_of_input(spark, control, schema)
+    if waiting:
+        run()

@@ -53,8 +53,9 @@ class HourlyPipeline:
     ``games`` builds the streaming DataFrame of game records (file_name,
     dataset_name, game_length, winner, event_time) from the input; it is
     called each time a query starts.  ``delivered`` builds the same records
-    as a bounded table of all that has landed, to count late rows with.  All
-    tables and checkpoints live under ``work_dir``.
+    as a bounded table of all that has landed, to count late rows with.  ``feed``,
+    if given, runs first, to bring what has arrived to where ``games`` reads.
+    All tables and checkpoints live under ``work_dir``.
 
     Each job processes what has arrived and leaves unfinished hours open.
     With ``finish`` it also declares the input ended: every hour is closed,
@@ -63,8 +64,9 @@ class HourlyPipeline:
 
     def __init__(self, spark: SparkSession, games: Callable[[], DataFrame], work_dir: str,
                  delivered: Callable[[], DataFrame], delay_seconds: int = DELAY_SECONDS,
-                 state_partitions: int | None = None):
+                 state_partitions: int | None = None, feed: Callable[[], None] | None = None):
         self.spark = spark
+        self.feed = feed
         self.games = games
         self.delivered = delivered
         self.work = work_dir.rstrip("/")
@@ -89,10 +91,9 @@ class HourlyPipeline:
         session.use_utc(self.spark)
         ckpt = self.path("checkpoints", "partials")
         with exclusive(ckpt):
-            self._run_partials_once(ckpt)
-            if finish and not EOI.has_data_files(self.spark, self.control):
-                EOI.signal_end_of_input(self.spark, self.control, S.GAMES)
-                self._run_partials_once(ckpt)
+            if self.feed:
+                self.feed()
+            EOI.run_to_end(self.spark, lambda: self._run_partials_once(ckpt), [self.control], S.GAMES, finish)
         return self.partials_dir
 
     def _run_partials_once(self, ckpt: str):

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from kifu import schema as S
 from kifu import session
 from kifu.functions import paths as P
-from kifu.operators import corpus, extract
+from kifu.operators import corpus
 from kifu.operators.hourly import hourly_partials
-from kifu.plans.corpus_jobs import read_corpus_directory
 from kifu.sources import game_log as G
 from kifu.streaming import end_of_input as EOI
 from kifu.streaming import sources
 from kifu.streaming.end_of_input import with_end_of_input
 from kifu.streaming.hourly import DELAY_SECONDS, HourlyPipeline, content_key, folder_key
+from kifu.streaming.intake import FileIntake, GameLogIntake
 from kifu.streaming.runner import current_watermark, exclusive, run_available, shuffle_partitions
 
 
@@ -76,12 +76,13 @@ def flushed_hours(pipeline: HourlyPipeline, delivered: DataFrame, delay_seconds:
 
 def union_corpora_counts(spark: SparkSession, landing_dir: str, work_dir: str | None = None,
                          datasets=("KGS", "GoGoD"), files_per_trigger: int | None = 1,
-                         state_partitions: int | None = None) -> DataFrame:
+                         state_partitions: int | None = None, finish: bool = False) -> DataFrame:
     """Hourly game counts over one stream per corpus, each with its own watermark.
 
     Each corpus stream gets its own end-of-input control stream and
     watermark; the united stream follows the smaller of the two (Spark's
-    default multiple-watermark policy).
+    default multiple-watermark policy).  Unfinished hours stay open unless
+    ``finish`` declares both streams ended.
     """
     session.use_utc(spark)
     work = (work_dir or session.work_path(spark, "streams", folder_key(landing_dir) + "-union")).rstrip("/")
@@ -108,92 +109,57 @@ def union_corpora_counts(spark: SparkSession, landing_dir: str, work_dir: str |
             run_available(build().writeStream.format("parquet").outputMode("append").option("path", out), ckpt)
 
     with exclusive(ckpt):
-        run()
-        if not all(EOI.has_data_files(spark, f"{work}/control-{ds}") for ds in datasets):
-            for ds in datasets:
-                EOI.signal_end_of_input(spark, f"{work}/control-{ds}", S.GAMES)
-            run()
+        EOI.run_to_end(spark, run, [f"{work}/control-{ds}" for ds in datasets], S.GAMES, finish)
     return counts()
 
 
 def load_game_log_stream(spark: SparkSession, landing_dir: str, work_dir: str,
-                         files_per_trigger: int | None = None) -> DataFrame:
-    """Append valid rows to the game table (by dataset), invalid ones to quarantine.
-
-    Two file-sink queries on the same landing folder, each with its own
-    checkpoint: a restart continues where each stopped, writing nothing twice.
-    Nothing is aggregated, so no row is late and batches may be any size.
-    """
-    session.use_utc(spark)
-    work = work_dir.rstrip("/")
-    def log() -> DataFrame:
-        return sources.game_log_stream(spark, landing_dir, files_per_trigger)
-
-    games = log().where(G.is_valid()).select(
-        "file_name", "dataset_name", "game_length", G.outcome(F.col("winner")).alias("winner"), "event_time"
-    )
-    rejected = G.rejected_rows(log())
-    with exclusive(f"{work}/checkpoints/games"):
-        run_available(
-            games.writeStream.format("parquet").outputMode("append").partitionBy("dataset_name")
-            .option("path", f"{work}/tables/games"),
-            f"{work}/checkpoints/games",
-        )
-    with exclusive(f"{work}/checkpoints/quarantine"):
-        run_available(
-            rejected.writeStream.format("parquet").outputMode("append").option("path", f"{work}/tables/quarantine"),
-            f"{work}/checkpoints/quarantine",
-        )
-    return f"{work}/tables/games"
+                         files_per_trigger: int | None = None) -> GameLogIntake:
+    """Take newly delivered records into the game table, invalid ones into quarantine, from one reading."""
+    intake = GameLogIntake(spark, lambda: sources.game_log_stream(spark, landing_dir, files_per_trigger), work_dir)
+    intake.run()
+    return intake
 
 
 # ---- raw SGF files
-def file_games_stream(listing: DataFrame, kgs_root: str | None = P.KGS_ROOT, gogod_root: str | None = P.GOGOD_ROOT,
-                      sample: DataFrame | None = None) -> DataFrame:
-    """Game records of the kept, parsable files of a listing stream.
+def file_intake(spark: SparkSession, landing_dir: str, work_dir: str, sample: DataFrame | None = None,
+                files_per_trigger: int | None = None, state_partitions: int | None = None, kgs_root: str | None = P.KGS_ROOT,
+                gogod_root: str | None = P.GOGOD_ROOT, raw_files: bool = False) -> FileIntake:
+    """Intake of newly listed SGF files: games, quarantine and an hourly account.
 
-    ``sample`` (bounded, with a ``path`` column) restricts the stream to a
+    ``landing_dir`` holds listing rows as Parquet files, or, with
+    ``raw_files``, is a corpus folder whose '.sgf' files are read directly.
+    ``sample`` (bounded, with a ``path`` column) restricts the intake to a
     sample drawn beforehand; it is applied before any parsing.
     """
-    kept = corpus.corpus_files(listing, kgs_root, gogod_root, keep=("path", "modification_time", "length", "content"))
-    if sample is not None:
-        kept = kept.join(sample.select("path"), "path", "left_semi")
-    return extract.games_from_parsed(extract.parse_files(kept))
+
+    def listing() -> DataFrame:
+        read = sources.corpus_file_stream if raw_files else sources.file_listing_stream
+        files = read(spark, landing_dir, files_per_trigger)
+        return files if sample is None else files.join(sample.select("path"), "path", "left_semi")
+
+    return FileIntake(spark, listing, work_dir, kgs_root, gogod_root, state_partitions)
 
 
 def file_pipeline(spark: SparkSession, landing_dir: str, sample: DataFrame | None = None,
-                  files_per_trigger: int | None = 1, state_partitions: int | None = None,
+                  files_per_trigger: int | None = None, state_partitions: int | None = None,
                   work_dir: str | None = None, kgs_root: str | None = P.KGS_ROOT,
                   gogod_root: str | None = P.GOGOD_ROOT, raw_files: bool = False) -> HourlyPipeline:
     """Hourly pipeline over raw SGF files; event time is the modification time.
 
-    ``landing_dir`` holds listing rows as Parquet files, or, with
-    ``raw_files``, is a corpus folder whose '.sgf' files are read directly.
-    Files are read in modification-time order and timed by it; one that lands
-    after its hour has closed is dropped and shows in ``late_counts``.
+    The files pass through ``file_intake``, whose arguments these are: each is
+    read once, and unreadable ones are left in its quarantine.  A file that
+    is taken in after an earlier run has closed its hour is dropped and shows
+    in ``late_counts``.
     """
 
     if sample is not None:
         # Drawn once, before streaming: pin it so micro-batches do not redraw it.
         sample = sample.select("path").checkpoint(eager=True)
-
-    def games() -> DataFrame:
-        if raw_files:
-            listing = sources.corpus_file_stream(spark, landing_dir, files_per_trigger)
-        else:
-            listing = sources.file_listing_stream(spark, landing_dir, files_per_trigger)
-        return file_games_stream(listing, kgs_root, gogod_root, sample=sample)
-
-    def delivered() -> DataFrame:
-        if raw_files:
-            listing = read_corpus_directory(spark, landing_dir)
-        else:
-            listing = spark.read.schema(S.FILES).parquet(landing_dir)
-        return file_games_stream(listing, kgs_root, gogod_root, sample=sample)
-
     key = folder_key(landing_dir, kgs_root, gogod_root, raw_files, sample is not None and content_key(sample))
     work = work_dir or session.work_path(spark, "streams", key)
-    return HourlyPipeline(spark, games, work, delivered, state_partitions=state_partitions)
+    intake = file_intake(spark, landing_dir, work, sample, files_per_trigger, state_partitions, kgs_root, gogod_root, raw_files)
+    return HourlyPipeline(spark, intake.games_stream, work, intake.games, state_partitions=state_partitions, feed=intake.run)
 
 
 def stream_sample(listing: DataFrame, fraction: float, seed: int = 69,
@@ -211,33 +177,7 @@ def stream_sample(listing: DataFrame, fraction: float, seed: int = 69,
     return sampling.exact_sample(corpus.corpus_files(listing, kgs_root, gogod_root), fraction, seed)
 
 
-def load_corpus_stream(spark: SparkSession, landing_dir: str, work_dir: str,
-                       files_per_trigger: int | None = None) -> str:
-    """Extract newly listed kept files into the game table; quarantine unparsable ones."""
-    session.use_utc(spark)
-    work = work_dir.rstrip("/")
-
-    def parsed() -> DataFrame:
-        listing = sources.file_listing_stream(spark, landing_dir, files_per_trigger)
-        kept = corpus.corpus_files(listing, keep=("path", "modification_time", "length", "content"))
-        return extract.parse_files(kept)
-
-    with exclusive(f"{work}/checkpoints/games"):
-        run_available(
-            extract.games_from_parsed(parsed()).writeStream.format("parquet").outputMode("append")
-            .partitionBy("dataset_name").option("path", f"{work}/tables/games"),
-            f"{work}/checkpoints/games",
-        )
-    with exclusive(f"{work}/checkpoints/quarantine"):
-        run_available(
-            extract.rejects_from_parsed(parsed()).writeStream.format("parquet").outputMode("append")
-            .option("path", f"{work}/tables/quarantine"),
-            f"{work}/checkpoints/quarantine",
-        )
-    return f"{work}/tables/games"
-
-
 __all__ = [
     "game_log_pipeline", "late_rows", "flushed_hours", "union_corpora_counts",
-    "load_game_log_stream", "file_games_stream", "file_pipeline", "load_corpus_stream",
+    "load_game_log_stream", "file_intake", "file_pipeline", "stream_sample",
 ]

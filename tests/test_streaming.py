@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from kifu.streaming import jobs as J
+from kifu.streaming.open_hours import open_hours
 
 H0 = dt.datetime(2019, 11, 1)
 
@@ -142,5 +143,20 @@ def test_united_corpora_follow_the_slower_watermark(spark):
     ]
     landing, work = _landing_two(batches)
     got = {(r.dataset_name, r.window_start.hour): r.n
-           for r in J.union_corpora_counts(spark, landing, work_dir=work, state_partitions=2).collect()}
+           for r in J.union_corpora_counts(spark, landing, work_dir=work, state_partitions=2, finish=True).collect()}
     assert got == {("KGS", 0): 2, ("GoGoD", 0): 2, ("KGS", 3): 1, ("GoGoD", 3): 2}
+
+
+def test_open_hours_are_read_while_the_stream_goes_on(spark):
+    landing, work = _landing(DISORDER)
+    pipe = J.game_log_pipeline(spark, landing, work_dir=work, state_partitions=2)
+    pipe.run_partials()
+    got = {(r.batch_id, r.window_start.hour): (r.n, r.length_min, r.length_max, r.mean, r.black, r.white, r.none)
+           for r in open_hours(pipe, history=True).collect() if r.batch_id < len(DISORDER)}
+    counts = {key: value[0] for key, value in got.items()}
+    assert counts == {(0, 0): 2, (1, 0): 2, (1, 1): 2, (2, 0): 3, (2, 1): 2, (3, 1): 3, (4, 1): 4, (5, 1): 5, (6, 2): 1}
+    assert got[(5, 1)] == (5, 10, 301, 202, 5, 0, 0)
+    assert [(r.window_start.hour, r.n) for r in open_hours(pipe).collect()] == [(2, 1)]
+    stats = _stats(pipe.length_analysis(finish=True))
+    assert (stats[(1, "count")], stats[(2, "count")]) == (5, 1)
+    assert open_hours(pipe).collect() == []
