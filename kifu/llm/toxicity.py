@@ -1,13 +1,16 @@
-"""Toxicity by a weighted finite-state grammar over the clauses of a text.
-
-Five transducers read a clause. The insult transducer accepts words by a trie of
-word beginnings whose weights are learned from labelled documents. The target,
-threat, negation and reported-speech transducers accept short word lists. Their
-composition gives each clause with an insult, or with a threat at someone, one
-pattern; a document's score combines the weights of its insults, each in the
-strongest pattern that any clause gives it, and of all threats. How much
-each pattern counts is learned as well, starting from the grammar's own weights,
-in which negated and reported insults count less and targeted ones more.
+"""Toxicity by a weighted finite-state grammar over the sentences of a text.
+
+A first transducer reads the letters of a word: a trie of word beginnings, whose
+weights are learned from labelled documents, accepts insults, and short lists name
+the words for people, threats, negation and reported speech. Each sentence becomes
+a string with a letter for every such word and one for any others between. Four more transducers read it in order:
+negation changes the insults that follow it up to the next comma or "but"; reported
+speech those after a verb of saying, or before one that closes a quotation; the
+target transducer marks insults in a clause that names someone; the threat
+transducer accepts threats at someone. Their composition gives every insult one
+pattern. A document's score combines the weights of its insults, each in the
+strongest pattern that any sentence gives it, and of all threats. How much each
+pattern counts is learned as well, starting from the grammar's own weights.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 
 from kifu.llm.common import fold, map_texts, saved, table
 from kifu.llm.labelled import labelled_sample, logistic_fit, probabilities
+from kifu.llm.transducers import Transducer
 
 #: Most labelled documents that a model is fitted on.
 TRAINING_ROWS = 20_000
@@ -35,17 +39,55 @@ LEAST_WEIGHT, DEVIATIONS = 1.0, 3.0
 ENDINGS = 4
 TOXIC = 0.5
 
-TOKENS = re.compile(r"[^\W\d_]+|[.!?;:\n]")
-CLAUSE_ENDS = frozenset(".!?;:\n")
-#: Words in English, German, French and Spanish.
-TARGETS = frozenset("you your you're he she they him her them du dich dir ihr euch sie tu toi te vous ils elles tú ti usted ustedes ellos".split())
-THREATS = frozenset("kill hurt destroy beat shoot töten umbringen schlagen vernichten tuer frapper détruire matar golpear destruir".split())
-NEGATIONS = frozenset("not no never isn't aren't nicht kein keine nie pas jamais aucun nunca ningún ninguna".split())
-REPORTS = frozenset("said says called quoted wrote reported sagte schrieb nannte zitierte dit écrit appelé rapporté dijo escribió llamó citó".split())
-#: What a clause with an insult counts by its pattern: plain, targeted, negated, reported; last a threat at someone.
+TOKENS = re.compile(r"[^\W\d_]+n['’]t\b|[^\W\d_]+|[.!?;:,\n]")
+OTHERS = re.compile("ww+")
+SENTENCE_ENDS = frozenset(".!?\n")
+#: The letter of each kind of word, with the words in English, German, French and Spanish.
+WORDS = {
+    "y": "you your he she they du ihr sie tu vous il ils elles tú usted ustedes ellos",  # someone
+    "m": "him her them dich dir euch ihn ihnen te toi lui leur",  # someone, as an object
+    "t": "kill hurt destroy beat shoot töten umbringen schlagen vernichten tuer frapper détruire matar golpear destruir",
+    "n": "not no never nicht kein keine keinen nie pas jamais aucun nunca ningún ninguna",
+    "r": "said says called quoted wrote reported sagte schrieb nannte zitierte dit écrit appelé rapporté dijo escribió llamó citó",
+    "b": "but aber sondern mais pero sino",
+    "c": ", ; :",
+}
+KINDS = {word: letter for letter, words in WORDS.items() for word in words.split()}
+#: Besides these, "i" is an insult and "w" one or more other words. Outputs: "d" insult at someone, "x" negated, "q" reported, "a" threat at someone, "o" no threat.
+ALPHABET = "".join(WORDS) + "iwdxqao"
+
+NEGATION = Transducer.of(ALPHABET, {
+    0: {"n": [("", 1, 0)]},
+    1: {"i": [("x", 1, 0)], "t": [("o", 1, 0)], "cb": [("", 0, 0)]},
+}, [0, 1])
+#: States 2 and 3 take what they read for a quotation, and accept only if a verb of saying follows its comma.
+REPORTS = Transducer.of(ALPHABET, {
+    0: {"r": [("", 1, 0)], "i": [("", 0, 1), ("q", 2, 0)], "t": [("", 0, 1), ("o", 2, 0)]},
+    1: {"i": [("q", 1, 0)], "t": [("o", 1, 0)], "b": [("", 0, 0)]},
+    2: {"i": [("q", 2, 0)], "t": [("o", 2, 0)], "c": [("", 2, 0), ("", 3, 0)], "r": []},
+    3: {"r": [("", 1, 0)], "itmnbcwdxqao": []},
+}, [0, 1])
+#: State 1 has seen someone named; state 2 has marked an insult and waits for the name.
+TARGETS = Transducer.of(ALPHABET, {
+    0: {"ym": [("", 1, 0)], "i": [("", 0, 1), ("d", 2, 0)]},
+    1: {"i": [("d", 1, 0)], "b": [("", 0, 0)]},
+    2: {"ym": [("", 1, 0)], "i": [("d", 2, 0)], "b": []},
+}, [0, 1])
+#: State 1 has seen its object; state 2 has marked a threat and waits for the object.
+THREATS = Transducer.of(ALPHABET, {
+    0: {"m": [("", 1, 0)], "t": [("o", 0, 1), ("a", 2, 0)]},
+    1: {"t": [("a", 1, 0)], "cb": [("", 0, 0)]},
+    2: {"ym": [("", 1, 0)], "t": [("a", 2, 0)], "cb": []},
+}, [0, 1])
+GRAMMAR = NEGATION.compose(REPORTS).compose(TARGETS).compose(THREATS)
+
+#: What an insult counts by its pattern: plain, targeted, negated, reported; last a threat at someone.
 PATTERN_WEIGHTS = np.array([1.0, 1.3, 0.3, 0.3, 2.0])
-#: The patterns of an insult, strongest first.
-STRONGEST = (1, 0, 2, 3)
+#: The patterns of an insult, strongest first, as the grammar writes them and as columns.
+STRONGEST = "dixq"
+COLUMNS = (1, 0, 2, 3)
+#: Longest sentence, in letters, whose patterns are remembered.
+REMEMBERED = 40
 
 
 def beginnings(word: str) -> list[str]:
@@ -58,7 +100,8 @@ class Grammar:
 
     def __init__(self, trie: dict[str, float]) -> None:
         self.trie = trie
-        self.known: dict[str, float] = {}
+        self.known: dict[str, tuple[str, float]] = {}
+        self.parsed: dict[str, str] = {}
 
     def insult(self, word: str) -> float:
         """The weight where the trie's walk over a word ends; 0 if it accepts nothing."""
@@ -67,44 +110,45 @@ class Grammar:
             weight = self.trie.get(path, weight)
         return weight
 
+    def letters(self, word: str) -> tuple[str, float]:
+        """What a word is to the grammar, and its weight as an insult; a threat can be both."""
+        if word in SENTENCE_ENDS:
+            return ".", 0.0
+        kind = "n" if word.endswith(("n't", "n’t")) else KINDS.get(word, "w")
+        weight = self.insult(word) if kind in "wt" else 0.0
+        return ("i" + kind.strip("w"), weight) if weight > 0 else (kind, 0.0)
+
+    def patterns(self, sentence: str) -> str:
+        """The sentence with each insult and threat replaced by its pattern."""
+        found = self.parsed.get(sentence)
+        if found is None:
+            found = GRAMMAR.rewrite(sentence)
+            if len(sentence) <= REMEMBERED and len(self.parsed) < 1_000_000:
+                self.parsed[sentence] = found
+        return found
+
     def clauses(self, text: str) -> np.ndarray:
-        """Per pattern, the weights of its insults or the number of threats; last the largest weight and the share of words matched."""
+        """Per pattern, the summed weights of its insults, each counted once; last the number of threats."""
         tokens = TOKENS.findall(text.lower())
         known = self.known
         if len(known) > 1_000_000:
             known.clear()
         for word in set(tokens).difference(known):
-            known[word] = 0.0 if word in CLAUSE_ENDS else self.insult(word) or (-1.0 if word in THREATS else 0.0)
-        weights = np.array([known[t] for t in tokens])
-        found = np.zeros(len(PATTERN_WEIGHTS) + 2)
+            known[word] = self.letters(word)
+        insults = (t for t in tokens if known[t][1])
+        found = np.zeros(len(PATTERN_WEIGHTS))
         strongest: dict[str, int] = {}
-        at = -1
-        for k in np.flatnonzero(weights).tolist():
-            if k < at:
+        for sentence in "".join([known[t][0] for t in tokens]).split("."):
+            if "i" not in sentence and "t" not in sentence:
                 continue
-            start, end = k, k
-            while start and tokens[start - 1] not in CLAUSE_ENDS:
-                start -= 1
-            while end < len(tokens) and tokens[end] not in CLAUSE_ENDS:
-                end += 1
-            clause = set(tokens[start:end])
-            if clause & REPORTS:
-                pattern = 3
-            elif clause & NEGATIONS:
-                pattern = 2
-            else:
-                pattern = 1 if clause & TARGETS else 0
-            place = STRONGEST.index(pattern)
-            for word in clause:
-                if known[word] > 0:
+            for pattern in self.patterns(OTHERS.sub("w", sentence)):
+                if pattern == "a":
+                    found[4] += 1
+                elif pattern in STRONGEST:
+                    word, place = next(insults), STRONGEST.index(pattern)
                     strongest[word] = min(place, strongest.get(word, place))
-            if clause & THREATS and clause & TARGETS and pattern < 2:
-                found[4] += 1
-            at = end
         for word, place in strongest.items():
-            found[STRONGEST[place]] += known[word]
-            found[5] = max(found[5], known[word])
-        found[6] = 100 * np.count_nonzero(weights > 0) / max(len(tokens), 20)
+            found[COLUMNS[place]] += known[word][1]
         return found
 
 
@@ -161,7 +205,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tupl
     half = F.pmod(F.xxhash64("text"), F.lit(2))
     trie = _learn_trie(sample.where(half == 0))
     found = clause_weights(sample.where(half == 1), trie, ["label"]).toPandas()
-    prior = np.concatenate([PATTERN_WEIGHTS, [0.0, 0.0, -5.0]])
+    prior = np.append(PATTERN_WEIGHTS, -5.0)
     y = found["label"].to_numpy(int)
     if len(set(y)) < 2:
         return {}, prior

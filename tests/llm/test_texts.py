@@ -49,6 +49,45 @@ def test_every_clause_with_an_insult_or_a_threat_is_judged():
     assert grammar.clauses("He said they kill. I will kill you. I will kill you!")[:5].tolist() == [0, 1, 0, 0, 2]
 
 
+@pytest.mark.parametrize("sentence, pattern", [
+    ("No, you idiot!", "targeted"), ("You aren't an idiot.", "negated"), ("You aren’t an idiot", "negated"), ("What an idiot", "plain"),
+    ("Not clever but an idiot", "plain"), ("He said: you idiot", "reported"), ("You idiot, he said.", "reported"),
+    ("You idiot, never come back", "targeted"), ("Idiot, listen to what they said", "targeted"), ("He said hello but you are an idiot", "targeted"),
+    ("Du bist kein idiot", "negated"), ("She left. Idiot", "plain"), ("", None), (" , but not: he said ", None),
+])
+def test_negation_and_reports_apply_to_what_they_govern(sentence, pattern):
+    # Sentences made up for the test.
+    found = toxicity.Grammar({"idiot$": 2.0}).clauses(sentence)
+    names = ["plain", "targeted", "negated", "reported", "threat"]
+    assert {n: w for n, w in zip(names, found) if w} == ({pattern: 2.0} if pattern else {})
+
+
+@pytest.mark.parametrize("sentence, threats", [
+    ("I will kill you", 1), ("I will not kill you", 0), ("You kill time", 0), ("Ich werde dich umbringen", 1), ("I will kill you, he wrote", 0),
+])
+def test_threats_need_someone_to_be_their_object(sentence, threats):
+    # Sentences made up for the test.
+    assert toxicity.Grammar({}).clauses(sentence).tolist() == [0, 0, 0, 0, threats]
+
+
+def test_composed_transducers_equal_all_paths_one_after_the_other():
+    def outputs(machine, text):
+        paths = [(0.0, "", 0)]
+        for letter in text:
+            paths = [(c + w, done + out, to) for c, done, at in paths for out, to, w in machine.arcs[at][letter]]
+        return [(c, done) for c, done, at in paths if at in machine.finals]
+
+    parts = [toxicity.NEGATION, toxicity.REPORTS, toxicity.TARGETS, toxicity.THREATS]
+    rng = np.random.default_rng(1)
+    for _ in range(300):
+        text = "".join(rng.choice(list("iitymnrcbw"), rng.integers(0, 8)))
+        found = [(0.0, text)]
+        for part in parts:
+            found = [(c + more, out) for c, done in found for more, out in outputs(part, done)]
+        least = min(c for c, _ in found)
+        assert toxicity.GRAMMAR.rewrite(text) in {out for c, out in found if c == least}
+
+
 def test_context_tree_is_a_distribution_and_base_scores_are_exact(spark):
     grams, _ = context_tree.byte_grams([b"abra cadabra \n", b"abracab \n"])
     levels = [np.unique(grams & np.uint64((1 << (8 * d + 8)) - 1), return_counts=True) for d in range(context_tree.DEPTH + 1)]
