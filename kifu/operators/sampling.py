@@ -6,11 +6,12 @@ is a 64-bit hash of (seed, key): the same seed and rows give the same
 sample whatever the listing order or partitioning, and every row of a group
 is equally likely.
 
-Selecting the ``k`` smallest hashes per group would send a whole group to
-one task.  Instead the hash range is cut into fixed buckets: counting rows
-per (group, bucket) is a small partial aggregate, a running count over the
-buckets finds the bucket where the sample ends, every row below it is kept
-outright, and only the rows of that one bucket are ranked.
+So each group has one last row, and a row belongs to the sample if it comes no
+later by (hash, key).  That last row is found from the keys alone: the hash
+range is cut into fixed buckets, a small partial aggregate counts the rows of
+each, and only the bucket where the sample ends is ranked.  Everything else in
+a row, such as a file's bytes, is read once, after the filter is known, and
+never shuffled.
 """
 
 from __future__ import annotations
@@ -30,29 +31,27 @@ def check_fraction(fraction: float) -> float:
 
 
 def exact_sample(df: DataFrame, fraction: float, seed: int, by: str = "corpus", key: str = "path") -> DataFrame:
-    """Keep exactly floor(fraction * n) rows of each ``by`` group."""
+    """Keep exactly floor(fraction * n) rows of each ``by`` group.
+
+    ``key`` must tell the rows of a group apart; ``by`` should have few values,
+    since every task gets one cut-off for each.
+    """
     fraction = check_fraction(fraction)
     if fraction == 1.0:
         return df
     h = F.xxhash64(F.lit(int(seed)), F.col(key))
-    ranked = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - BUCKET_BITS))
+    keys = df.select(by, h.alias("_h"), F.col(key).alias("_key")).withColumn("_b", F.shiftright("_h", 64 - BUCKET_BITS))
 
-    counts = ranked.groupBy(by, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    counts = keys.groupBy(by, "_b").agg(F.count(F.lit(1)).alias("_c"))
     w_all = Window.partitionBy(by)
     w_run = w_all.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cuts = (
+    last_buckets = (
         counts.withColumn("_k", F.floor(F.lit(fraction) * F.sum("_c").over(w_all)))
-        .withColumn("_through", F.sum("_c").over(w_run))
-        .withColumn("_before", F.col("_through") - F.col("_c"))
-        .where(F.col("_before") < F.col("_k"))
-        .select(by, "_b", (F.col("_k") - F.col("_before")).alias("_need"), (F.col("_through") <= F.col("_k")).alias("_all"))
-    )
-    # cuts has at most (groups x 65,536) rows: a bounded broadcast.
-    marked = ranked.join(F.broadcast(cuts), [by, "_b"], "inner")
-    whole = marked.where(F.col("_all"))
-    edge = marked.where(~F.col("_all"))
-    edge = edge.withColumn("_r", F.row_number().over(Window.partitionBy(by, "_b").orderBy("_h", key))).where(
-        F.col("_r") <= F.col("_need")
+        .withColumn("_before", F.sum("_c").over(w_run) - F.col("_c"))
+        .where((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_before") + F.col("_c")))
+        .select(by, "_b", (F.col("_k") - F.col("_before")).alias("_need"))
     )
-    cols = df.columns
-    return whole.select(*cols).unionByName(edge.select(*cols))
+    rank = F.row_number().over(Window.partitionBy(by, "_b").orderBy("_h", "_key"))
+    last_rows = keys.join(F.broadcast(last_buckets), [by, "_b"]).withColumn("_r", rank).where("_r = _need")
+    last_rows = last_rows.select(by, F.struct("_h", "_key").alias("_last"))
+    return df.join(F.broadcast(last_rows), by).where(F.struct(h.alias("_h"), F.col(key).alias("_key")) <= F.col("_last")).select(*df.columns)

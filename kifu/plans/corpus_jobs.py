@@ -61,13 +61,13 @@ def exact_sample(spark: SparkSession, tables_dir: str, fraction: float = DEFAULT
     return sampling.exact_sample(corpus.corpus_files(read_listing(spark, tables_dir)), fraction, seed)
 
 
-def sgf_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def sgf_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None, partitions: int | None = None) -> DataFrame:
     """Every listed file (no path rule) as a game record.
 
     One reading writes what was found in each file; those that can't be read stand apart
     there, under ``rejected=true``, with the reason.
     """
-    parsed = extract.parse_files(read_listing(spark, tables_dir)).withColumn("rejected", F.col("reason").isNotNull())
+    parsed = extract.parse_files(read_listing(spark, tables_dir, partitions)).withColumn("rejected", F.col("reason").isNotNull())
     run = write_table(parsed, _out(spark, out_dir, "parsed_files"), "rejected")
     return extract.games_from_parsed(spark.read.schema(parsed.schema).parquet(run).where("not rejected"))
 
@@ -95,9 +95,12 @@ def parse_and_quarantine(spark: SparkSession, files: DataFrame, quarantine_dir:
 
 
 def corpus_to_game_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                         quarantine_dir: str | None = None) -> DataFrame:
-    """Extract every kept file into the game table, partitioned by dataset."""
-    parsed = parse_and_quarantine(spark, kept_files(read_listing(spark, tables_dir)), quarantine_dir)
+                         quarantine_dir: str | None = None, partitions: int | None = None) -> DataFrame:
+    """Extract every kept file into the game table, partitioned by dataset.
+
+    ``partitions`` deals the files to so many tasks, for a listing stored in few row groups.
+    """
+    parsed = parse_and_quarantine(spark, kept_files(read_listing(spark, tables_dir, partitions)), quarantine_dir)
     try:
         run = write_table(extract.games_from_parsed(parsed), _out(spark, out_dir, "corpus_games"), "dataset_name")
     finally:
@@ -111,9 +114,10 @@ def _offline_games(spark, listing, fraction, seed, quarantine_dir):
 
 
 def offline_length_report(spark: SparkSession, tables_dir: str, fraction: float = 1.0, seed: int = BATCH_SEED,
-                          out_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None, quarantine_dir: str | None = None,
+                          partitions: int | None = None) -> DataFrame:
     """Offline job: raw files -> sorted per-dataset length report, saved as text."""
-    parsed, games = _offline_games(spark, read_listing(spark, tables_dir), fraction, seed, quarantine_dir)
+    parsed, games = _offline_games(spark, read_listing(spark, tables_dir, partitions), fraction, seed, quarantine_dir)
     try:
         report = stats.length_stats(games)
         run = new_run_dir(_out(spark, out_dir, "offline_length_report"))
@@ -126,9 +130,10 @@ def offline_length_report(spark: SparkSession, tables_dir: str, fraction: float
 
 
 def offline_win_share_report(spark: SparkSession, tables_dir: str, fraction: float = 1.0, seed: int = BATCH_SEED,
-                             out_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
+                             out_dir: str | None = None, quarantine_dir: str | None = None,
+                             partitions: int | None = None) -> DataFrame:
     """Offline job: raw files -> sorted per-dataset win shares, saved as text."""
-    parsed, games = _offline_games(spark, read_listing(spark, tables_dir), fraction, seed, quarantine_dir)
+    parsed, games = _offline_games(spark, read_listing(spark, tables_dir, partitions), fraction, seed, quarantine_dir)
     try:
         report = stats.win_shares(games)
         run = new_run_dir(_out(spark, out_dir, "offline_share_report"))

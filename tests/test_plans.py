@@ -34,3 +34,11 @@ def test_baseline_is_the_broadcast_side(spark, data_dir, capsys):
     plan = _plan(gl.compare_lengths(spark, f"{data_dir}/sf0.001"), capsys)
     assert "BroadcastHashJoin" in plan and "BuildRight" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_sampling_reads_file_bytes_once_and_never_shuffles_them(spark, data_dir, capsys):
+    nodes = _plan(cj.kept_files(cj.read_listing(spark, f"{data_dir}/sf0.001"), 0.5), capsys).split("\n\n")
+    reads = [n for n in nodes if "Scan parquet" in n and "content:" in n]
+    shuffles = [n for n in nodes if ") Exchange" in n.split("\n")[0]]
+    assert len(reads) == 1 and shuffles
+    assert not any("content#" in n for n in shuffles)
