@@ -1,8 +1,9 @@
 """Folders of named files on storage: writing, listing and reading them.
 
-Spark writes tables, not files of given names, and its readers pass over empty files.
-Both steps run in Python inside the tasks, one file at a time, on any storage that
-Arrow's file systems reach; contents are read with Spark's ``binaryFile`` source.
+Spark writes tables, not files of given names; its readers pass over empty files, list
+folders in the driver and put only a few dozen small files into a task. Here all steps
+run in Python inside the tasks, one file at a time, on any storage that Arrow's file
+systems reach, so a corpus of millions of small files takes thousands of files a task.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from kifu.session import fresh_work_path, local_path
 
 ENTRIES = "path string, is_folder boolean, modification_time timestamp, length long"
+#: Files and bytes that one task reads, roughly, and bytes of content that it holds at once.
+TASK_FILES, TASK_BYTES, HELD_BYTES = 5_000, 128 << 20, 16 << 20
 
 
 def _open(folder: str) -> tuple[storage.FileSystem, str]:
@@ -44,6 +47,7 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = _open(folder)
+        made: set[str] = set()
         for batch in batches:
             for path, content in zip(batch.column(at), batch.column(len(kept))):
                 if not path.is_valid:
@@ -55,7 +59,9 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
                 if fs.get_file_info(target).type != storage.FileType.NotFound:
                     continue
                 parent = target.rpartition("/")[0]
-                fs.create_dir(parent, recursive=True)
+                if parent not in made:
+                    fs.create_dir(parent, recursive=True)
+                    made.add(parent)
                 draft = f"{parent}/.{uuid.uuid4().hex}"
                 with fs.open_output_stream(draft) as out:
                     if content.is_valid:
@@ -87,10 +93,11 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
                     pa.array([None if f else i.size for f, i in zip(folders, found)], pa.int64()),
                 ], names=["path", "is_folder", "modification_time", "length"])
 
+    tasks = 4 * spark.sparkContext.defaultParallelism
     level = _saved(spark.createDataFrame([("",)], "path string").mapInArrow(run, ENTRIES), "listing")
     files = level.where("not is_folder")
     while not level.where("is_folder").isEmpty():
-        level = _saved(level.where("is_folder").select("path").repartition("path").mapInArrow(run, ENTRIES), "listing")
+        level = _saved(level.where("is_folder").select("path").repartition(tasks).mapInArrow(run, ENTRIES), "listing")
         files = files.unionByName(level.where("not is_folder"))
     return files.drop("is_folder")
 
@@ -101,12 +108,26 @@ def read_files(spark: SparkSession, folder: str, named_root: str | None = None)
     Paths begin with ``named_root`` where given, so that rules on whole paths judge the
     files by the place they are known under, wherever the folder lies.
     """
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    root = fs.makeQualified(path).toString().rstrip("/") + "/"
-    listed = list_files(spark, folder).where("length = 0").withColumn("content", F.lit(b""))
-    if fs.exists(path):
-        full = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).where("length > 0")
-        listed = listed.unionByName(full.select(
-            F.substring("path", len(root) + 1, 1 << 30).alias("path"), F.col("modificationTime").alias("modification_time"), "length", "content"))
-    return listed.withColumn("path", F.concat(F.lit(root if named_root is None else named_root), "path"))
+    if named_root is None:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        named_root = fs.makeQualified(path).toString().rstrip("/") + "/"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = _open(folder)
+        for batch in batches:
+            contents, held = [], 0
+            for row, path in enumerate(batch.column(0).to_pylist(), 1):
+                with fs.open_input_stream(f"{base}/{path}") as file:
+                    contents.append(file.read())
+                held += len(contents[-1])
+                if held >= HELD_BYTES or row == batch.num_rows:
+                    part = batch.slice(row - len(contents), len(contents))
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(contents, pa.binary())], names=[*batch.schema.names, "content"])
+                    contents, held = [], 0
+
+    listed = list_files(spark, folder)
+    files, size = listed.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
+    tasks = max(min(files, spark.sparkContext.defaultParallelism), files // TASK_FILES, size // TASK_BYTES, 1)
+    read = listed.repartition(tasks).mapInArrow(run, "path string, modification_time timestamp, length long, content binary")
+    return read.withColumn("path", F.concat(F.lit(named_root), "path"))

@@ -124,6 +124,17 @@ def test_files_keep_to_their_folder(spark, tmp_path):
         folders.write_files(spark.createDataFrame([("../x", b"")], "path string, content binary"), str(tmp_path))
 
 
+def test_many_small_files_share_few_tasks(spark, tmp_path):
+    # Made-up files in two folders, some of them empty.
+    want = {f"{n % 2}/{n}.sgf": b"(;B[aa])" * (n % 7) for n in range(600)}
+    for path, content in want.items():
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    read = folders.read_files(spark, str(tmp_path), "")
+    assert {r.path: bytes(r.content) for r in read.where("length = octet_length(content)").collect()} == want
+    assert read.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
 def test_a_taken_version_is_not_replaced(spark, tmp_path):
     base = str(tmp_path)
     assert versions.newest(spark, base) == (0, {})
