@@ -11,6 +11,9 @@ from tokenizers import Tokenizer
 
 #: White space that every tokenizer's white-space class contains.
 WORDS = re.compile(r"[^ \t\n\r\x0b\x0c]+")
+#: The other white space at which Python splits texts, and the characters that it alone takes for white space.
+WIDE_SPACES = "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: A word of letters and the ASCII marks after it, which are tokens of their own; apostrophes may join the word.
 MARKED = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]+)")
 #: Words whose ids one Python process remembers; beyond that it starts afresh.
@@ -36,6 +39,8 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.by_word = self._ids("a b.") == self._ids("a") + self._ids("b") + self._ids(".")
+        # Python's own splitting is faster, where the tokenizer drops all white space that Python knows.
+        self.any_space = all(self._ids(f"a{c}b.{c}.") == self._ids("a b. .") for c in WIDE_SPACES)
         self.any_case = self._ids("Ab C") == self._ids("ab c")
         self.known = _KNOWN.setdefault(hashlib.sha256(definition).digest(), {})
 
@@ -65,15 +70,20 @@ class Encoder:
         for word, (core, marks) in parts.items():
             known[word] = known[core] + known[marks]
 
+    def _words(self, text: str) -> list[str]:
+        if self.any_space and not any(c in text for c in SEPARATORS):
+            return text.split()
+        return WORDS.findall(text)
+
     def encode(self, text: str) -> bytes:
         if not self.by_word:
             return self._ids(text)
-        words = WORDS.findall(text)
+        words = self._words(text)
         known = self.known
         try:
-            return b"".join([known[w] for w in words])
+            return b"".join(map(known.__getitem__, words))
         except KeyError:
             if len(known) > CACHED_WORDS:
                 known.clear()
             self._learn_all({w for w in words if w not in known})
-            return b"".join([known[w] for w in words])
+            return b"".join(map(known.__getitem__, words))

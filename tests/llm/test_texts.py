@@ -162,6 +162,17 @@ def test_word_encoder_matches_whole_texts():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_word_encoder_splits_at_every_white_space():
+    with open(tokenizer_file("word_bpe_49k.json"), "rb") as f:
+        definition = f.read()
+    encoder, tokenizer = Encoder(definition), Tokenizer.from_buffer(definition)
+    assert encoder.any_space
+    # Made-up texts around each character that Python or Unicode takes for white space.
+    for c in filter(str.isspace, map(chr, range(0x3001))):
+        text = f"ab{c}cd.{c}{c}7{c}\u0301x{c}"
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_archives_round_trip(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "FRAME_BYTES", 3000)
     html = ["<p>é</p>" * 400, "short", None, "<p>é</p>" * 400, "\r\n\r\nWARC/1.1", "short", "<p>é</p>" * 400]
