@@ -60,8 +60,7 @@ STAGES = [
 ]
 
 
-def _applied(spark: SparkSession, tables_dir: str, stages: list) -> DataFrame:
-    docs = table(spark, tables_dir, "documents")
+def _applied(spark: SparkSession, docs: DataFrame, tables_dir: str, stages: list) -> DataFrame:
     for name, stage in stages:
         docs = saved(stage(spark, docs, tables_dir), f"stage_{name}")
     return docs
@@ -69,19 +68,22 @@ def _applied(spark: SparkSession, tables_dir: str, stages: list) -> DataFrame:
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applies all stages to the documents table; each result is written and read back."""
-    return _applied(spark, tables_dir, STAGES)
+    return _applied(spark, table(spark, tables_dir, "documents"), tables_dir, STAGES)
 
 
 def language_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents and tokens of each language and source, in the documents table and in what is left for packing.
 
     Languages and sources count as they are written, null as one of its own. Tokens
-    are those of the texts, without the end that packing adds to each document.
+    are those of the texts, without the end that packing adds to each document. They are
+    counted once: stages keep or drop whole documents, so the counts go through them as a column.
     """
+    docs = table(spark, tables_dir, "documents")
+    docs = saved(packing.token_counts(docs, ["doc_id", "text", "lang", "source"]), "counted_documents")
     counted = []
-    for at, docs in enumerate((table(spark, tables_dir, "documents"), _applied(spark, tables_dir, STAGES[:-1]))):
-        groups = packing.token_counts(docs, ["lang", "source"]).groupBy("lang", "source")
-        counted.append(groups.agg(F.count(F.lit(1)).alias("documents"), F.sum("tokens").alias("tokens")).withColumn("at", F.lit(at)))
+    for at, left in enumerate((docs, _applied(spark, docs, tables_dir, STAGES[:-1]))):
+        groups = left.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("documents"), F.sum("tokens").alias("tokens"))
+        counted.append(groups.withColumn("at", F.lit(at)))
     columns = [
         F.sum(F.when(F.col("at") == at, F.col(what)).otherwise(0)).alias(f"{what}_{when}")
         for at, when in enumerate(("before", "after")) for what in ("documents", "tokens")

@@ -71,6 +71,13 @@ def test_balance_counts_every_document_and_those_left(spark, tables):
     assert sum(r["tokens_after"] for r in found.values()) == (packed["doc_tokens"] - 1).sum()
 
 
+def test_balance_counts_the_tokens_of_each_text_once(spark, tables, monkeypatch):
+    counted, count = [], corpus_pipeline.packing.token_counts
+    monkeypatch.setattr(corpus_pipeline.packing, "token_counts", lambda docs, *more: counted.append(docs) or count(docs, *more))
+    corpus_pipeline.language_balance(spark, tables[0])
+    assert len(counted) == 1
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
