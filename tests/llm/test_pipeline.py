@@ -74,8 +74,9 @@ def test_balance_counts_every_document_and_those_left(spark, tables):
 def test_balance_counts_the_tokens_of_each_text_once(spark, tables, monkeypatch):
     counted, count = [], corpus_pipeline.packing.token_counts
     monkeypatch.setattr(corpus_pipeline.packing, "token_counts", lambda docs, *more: counted.append(docs) or count(docs, *more))
-    corpus_pipeline.language_balance(spark, tables[0])
-    assert len(counted) == 1
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])  # every document is left
+    found = corpus_pipeline.language_balance(spark, tables[0]).collect()
+    assert len(counted) == 1 and all(r["tokens_after"] == r["tokens_before"] > 0 for r in found)
 
 
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
