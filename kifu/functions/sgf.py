@@ -1,8 +1,9 @@
 """SGF game records as Spark column expressions.
 
-Everything here runs inside the JVM (regular expressions and higher-order
-array functions), so extraction scales with the executors and never ships
-file bytes to Python.
+``read_games`` tells what most jobs need of a record and reads whole batches of
+files in Python, which takes a fraction of the time of Spark's expressions for
+every match. Players and moves come from expressions over the token names and
+values.
 
 The lexer recognises three kinds of token: the structural characters
 ``(``, ``)`` and ``;``, and properties, which are an identifier of ASCII
@@ -14,8 +15,12 @@ first branch of every variation.
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Bytes are read one for one as characters; only ASCII matters for the fields.
 RECORD_CHARSET = "ISO-8859-1"
@@ -38,8 +43,19 @@ TOKEN_WITH_VALUE = _TOKEN % r"(?:[^\]\\]++|\\.)*+"
 # One complete bracketed value.
 VALUE = r"(?s)\[(?:[^\]\\]++|\\.)*+\]"
 
-# A move among space-separated token names: exactly B or W.
-MOVE_NAME = r"(?<= )[BW](?= )"
+# The same over a file's bytes. Of the structure, only the end of the main line is a name here.
+_CLOSED = r"\[(?:[^\]\\]++|\\.)*+\]"
+_NOISE = re.compile(rb"(?:\xef\xbb\xbf)?\s*")
+_OPENING = re.compile(rb"\(\s*;")
+_VALUE = re.compile(VALUE.encode())
+_LINE = re.compile(rf"(?s)\(\s*;(?:[^()\[]++|{_CLOSED})*+\)".encode())
+_NAME = re.compile(rf"(?s)\)|([A-Za-z]++)(?=\s*+\[)(?:\s*+{_CLOSED})*+".encode())
+_RESULT = re.compile(rb"RE\s*\[([BbWw])")
+_NO_BRACKET = bytes(set(range(256)) - set(b"()["))
+
+GAME = T.StructType([
+    T.StructField("reason", T.StringType()), T.StructField("game_length", T.IntegerType()), T.StructField("winner", T.StringType()),
+])
 
 
 def record_text(content: Column) -> Column:
@@ -52,11 +68,6 @@ def token_names(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN), 1)
 
 
-def token_first_chars(text: Column) -> Column:
-    """Per token, the first character of its first value ('' for structure)."""
-    return F.regexp_extract_all(text, F.lit(TOKEN), 2)
-
-
 def token_values(text: Column) -> Column:
     """Per token, its first value as written ('' for structure)."""
     return F.regexp_extract_all(text, F.lit(TOKEN_WITH_VALUE), 2)
@@ -79,12 +90,6 @@ def main_line(names: Column) -> Column:
     return F.when(close > 0, F.slice(names, F.lit(1), (close - 1).cast("int"))).otherwise(names)
 
 
-def move_count(main: Column) -> Column:
-    """Number of main-line moves; passes count, setup stones do not."""
-    joined = F.concat(F.lit(" "), F.array_join(main, " "), F.lit(" "))
-    return F.size(F.regexp_extract_all(joined, F.lit(MOVE_NAME), 0)).cast("int")
-
-
 def result_winner(main: Column, first_chars: Column) -> Column:
     """black/white/none from the first character of the first main-line RE value.
 
@@ -130,3 +135,49 @@ def unparsable_reason(text: Column) -> Column:
         .when(walk["state"] == 2, F.lit("open_value"))
         .when(walk["state"] == 0, F.lit("open_tree"))
     )
+
+
+def _reason(record: bytes) -> str | None:
+    """``unparsable_reason`` of one record."""
+    if _LINE.match(record):
+        return None  # a whole tree without variations, as most are
+    if not record:
+        return "empty"
+    if not _OPENING.match(record):
+        return "no_game"
+    depth = 0
+    for c in _VALUE.sub(b"", record).translate(None, _NO_BRACKET):
+        if c == ord("["):
+            return "open_value"
+        depth += 1 if c == ord("(") else -1
+        if not depth:
+            return None
+    return "open_tree"
+
+
+def _game(record: bytes) -> tuple[int, str]:
+    """Main-line moves and winner of one record; passes count as moves, setup stones do not."""
+    names = _NAME.findall(record)
+    main = names[: names.index(b"")] if b"" in names else names
+    winner = "none"
+    if b"RE" in main:
+        at = main.index(b"RE")
+        found = next(m for i, m in enumerate(_NAME.finditer(record)) if i == at)
+        if result := _RESULT.match(record, found.start()):
+            winner = "black" if result[1] in b"Bb" else "white"
+    return main.count(b"B") + main.count(b"W"), winner
+
+
+@F.arrow_udf(GAME)
+def read_games(content: pa.Array) -> pa.Array:
+    """Why a file is unparsable (null if it is not), its main-line moves and its winner; a null file has neither reason nor moves."""
+    reasons, lengths, winners = [], [], []
+    for file in content:
+        data = file.as_py()
+        record = data and data[_NOISE.match(data).end() :]
+        length, winner = (None, "none") if record is None else _game(record)
+        reasons.append(None if record is None else _reason(record))
+        lengths.append(length)
+        winners.append(winner)
+    columns = [pa.array(reasons, pa.string()), pa.array(lengths, pa.int32()), pa.array(winners, pa.string())]
+    return pa.StructArray.from_arrays(columns, ["reason", "game_length", "winner"])

@@ -1,9 +1,8 @@
 """Raw SGF files into game records, and the files that cannot be read.
 
-One projection per file, all in the JVM: decode the bytes as ISO-8859-1,
-strip a byte-order mark and leading blanks, tokenise, count main-line moves
-and read the first result.  Unparsable files are set aside with a reason
-instead of failing the job.
+Each file's bytes are read once: strip a byte-order mark and leading blanks,
+tokenise, count main-line moves and read the first result.  Unparsable files
+are set aside with a reason instead of failing the job.
 """
 
 from __future__ import annotations
@@ -17,20 +16,9 @@ from kifu.functions import sgf
 
 def parse_files(files: DataFrame, *keep: str) -> DataFrame:
     """Per file: path, length, reason (null when parsable), game_length, winner, event_time."""
-    text = sgf.record_text(F.col("content"))
-    decoded = files.select("path", "length", "modification_time", *keep, text.alias("_text"))
-    tokens = decoded.select(
-        "path", "length", "modification_time", *keep,
-        sgf.unparsable_reason(F.col("_text")).alias("reason"),
-        sgf.token_names(F.col("_text")).alias("_names"),
-        sgf.token_first_chars(F.col("_text")).alias("_firsts"),
-    )
-    main = sgf.main_line(F.col("_names"))
-    return tokens.select(
-        "path", "length", *keep, "reason",
-        sgf.move_count(main).alias("game_length"),
-        sgf.result_winner(main, F.col("_firsts")).alias("winner"),
-        F.date_trunc("second", "modification_time").alias("event_time"),
+    read = files.select("path", "length", "modification_time", *keep, sgf.read_games("content").alias("_game"))
+    return read.select(
+        "path", "length", *keep, "_game.*", F.date_trunc("second", "modification_time").alias("event_time"),
     )
 
 

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from kifu.operators import extract
 from kifu.plans import corpus_jobs
+from kifu.streaming import intake
 from tests import plain_sgf as R
 
 # Small records written for the test, with the move count and winner the
@@ -74,3 +75,9 @@ def test_extraction_sets_unreadable_files_apart(spark, tmp_path, data_dir):
     want = corpus_jobs.sgf_unparsable_records(spark, tables)
     assert want.count() and sorted(apart.collect()) == sorted(want.collect())
     assert games.count() + apart.count() == corpus_jobs.read_listing(spark, tables).count()
+
+
+def test_file_bytes_are_read_once(spark):
+    fates = intake.file_fates(_frame(spark, ["(;B[aa])"]), "file:/x/", None)
+    plan = fates._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("read_games(") == 1 and "regexp_extract_all" not in plan
