@@ -150,11 +150,12 @@ def offline_reports(spark: SparkSession, tables_dir: str | None = None, fraction
                     reports_dir: str | None = None, quarantine_dir: str | None = None, files: DataFrame | None = None) -> DataFrame:
     """Both offline reports from one parse of the corpus, each saved as sorted text.
 
-    The corpus is the listing in the tables folder, or ``files`` where given.
+    The corpus is the listing in the tables folder, dealt to all cores however few
+    row groups hold it, or ``files`` where given.
     Returns report ('lengths' or 'shares'), dataset_name, label, value and share.
     """
     session.use_utc(spark)
-    files = files if files is not None else read_listing(spark, tables_dir)
+    files = files if files is not None else read_listing(spark, tables_dir, 4 * spark.sparkContext.defaultParallelism)
     reports = (reports_dir or session.work_path(spark, "tables", "offline_reports")).rstrip("/")
     parsed, games = _offline_games(spark, files, fraction, seed, quarantine_dir)
     try:

@@ -81,3 +81,13 @@ def test_file_bytes_are_read_once(spark):
     fates = intake.file_fates(_frame(spark, ["(;B[aa])"]), "file:/x/", None)
     plan = fates._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("read_games(") == 1 and "regexp_extract_all" not in plan
+
+
+def test_offline_reports_read_one_row_group_on_all_cores(spark, tmp_path, monkeypatch):
+    texts = _frame(spark, [c for c, _, _ in CASES]).withColumn("path", F.concat(F.lit("file:/srv/go/data/KGS/x-19-"), F.substring("path", 7, 99)))
+    texts.coalesce(1).write.parquet(f"{tmp_path}/sgf_files.parquet")
+    tasks, parse = [], extract.parse_files
+    monkeypatch.setattr(extract, "parse_files", lambda files: tasks.append(files.rdd.getNumPartitions()) or parse(files))
+    reports = corpus_jobs.offline_reports(spark, str(tmp_path), reports_dir=f"{tmp_path}/reports")
+    assert reports.where("label = 'count'").first()["value"] == len(CASES)
+    assert tasks[0] >= spark.sparkContext.defaultParallelism
